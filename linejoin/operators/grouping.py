@@ -12,11 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linejoin.operators.skew import (
+    BUCKET,
+    DEFAULT_ROWS_PER_BUCKET,
+    hot_keys,
+    salt_dimension,
+    salt_facts,
+)
 from linejoin.schemas import ORDER_KIND, PRODUCT_KIND, TAGGED_COLUMNS
 
-# Salt buckets a key's order rows are spread over in carry_first_in_group.
-DEFAULT_SALT_BUCKETS = 32
-
 
 def tagged_union(parts: Mapping[str, DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
     """UNION ALL of relations with different columns, each row labelled by source.
@@ -44,27 +48,38 @@ def cogroup_by_key(
     key: str = "pid",
     order_fields: Sequence[str] = ("id", "order_date", "num"),
     product_fields: Sequence[str] = ("name", "price"),
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Gather, per key present on either side, all its order and product rows.
 
     Columns: the key, ``orders`` and ``products`` (arrays of structs of the
     given fields, sorted ascending, nulls first, empty when a side has none),
-    and their sizes ``n_orders`` and ``n_products``. ``n_orders * n_products``
-    is the key's inner-join row count. Null keys form one group.
-
-    The counts are partial aggregates computed before the shuffle; the arrays
-    hold every row of a key, so a key's whole group is one output row.
+    and their sizes ``n_orders`` and ``n_products``. Order rows with a null
+    key form one group. ``n_orders * n_products`` is the key's inner-join row
+    count.
+
+    A key with more than ``rows_per_bucket`` order rows would make one array
+    too large for a task, so its orders are split over several rows of the
+    same key, each with at most about ``rows_per_bucket`` orders and all of the
+    key's products. Summed over rows, ``n_orders * n_products`` is still the
+    inner-join row count, and every order row appears exactly once.
     """
     is_order = F.col("kind") == ORDER_KIND
-    is_product = F.col("kind") == PRODUCT_KIND
+    orders = tagged.where(is_order)
+    products = tagged.where(F.col("kind") == PRODUCT_KIND)
+    hot = hot_keys(orders, key, rows_per_bucket)
+    salted = salt_facts(orders, key, hot).unionByName(salt_dimension(products, key, hot))
     order_struct = F.struct(*[F.col(c) for c in order_fields])
     product_struct = F.struct(*[F.col(c) for c in product_fields])
-    return tagged.groupBy(key).agg(
+    is_order = F.col("kind") == ORDER_KIND
+    is_product = F.col("kind") == PRODUCT_KIND
+    grouped = salted.groupBy(key, BUCKET).agg(
         F.sort_array(F.collect_list(F.when(is_order, order_struct))).alias("orders"),
         F.sort_array(F.collect_list(F.when(is_product, product_struct))).alias("products"),
         F.count_if(is_order).alias("n_orders"),
         F.count_if(is_product).alias("n_products"),
     )
+    return grouped.drop(BUCKET)
 
 
 def carry_first_in_group(
@@ -73,31 +88,29 @@ def carry_first_in_group(
     carry: Sequence[str] = ("name", "price"),
     order_by: Sequence[str] = ("name", "price"),
     output: Sequence[str] = ("id", "order_date", "pid", "name", "price", "num"),
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Copy each key's first product onto every order row of that key.
 
     Within a key, products sort before orders, by ``order_by`` with nulls last;
-    the first product's ``carry`` columns are copied to the key's order rows
-    with a running ``first`` over the window, then product rows are dropped.
-    Orders of keys without products, and of null keys, get nulls.
-
-    A hot key would make its window partition one task, so order rows are
-    spread over ``salt_buckets`` buckets by a hash of the row and each
-    product row is repeated into every bucket of its key; every bucket then
-    sees all the key's products before its share of the orders.
+    a running ``first`` over that window copies the first product's ``carry``
+    columns to the key's order rows, then product rows are dropped. Orders of
+    keys without products, and of a null key, get nulls; products with a null
+    key are ignored. The result equals :func:`left_lookup_join`.
+
+    A hot key would make its window partition one task, so a key with more
+    than ``rows_per_bucket`` order rows has its orders spread over buckets and
+    its products repeated into every bucket; each bucket then sees all of the
+    key's products before its share of the orders.
     """
     is_product = F.col("kind") == PRODUCT_KIND
-    buckets = F.lit(salt_buckets)
-    row_hash = F.xxhash64(*[F.col(c) for c in tagged.columns], F.monotonically_increasing_id())
-    salted = tagged.withColumn(
-        "_salt",
-        F.when(is_product, F.sequence(F.lit(0), buckets - 1)).otherwise(F.array(F.pmod(row_hash, buckets))),
-    ).withColumn("_salt", F.explode("_salt"))
+    orders = tagged.where(~is_product)
+    products = tagged.where(is_product & F.col(key).isNotNull())
+    hot = hot_keys(orders, key, rows_per_bucket)
+    salted = salt_facts(orders, key, hot).unionByName(salt_dimension(products, key, hot))
     sort = [F.when(is_product, 0).otherwise(1)]
-    for c in order_by:
-        sort += [F.col(c).asc_nulls_last()]
-    w = Window.partitionBy(key, "_salt").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sort += [F.col(c).asc_nulls_last() for c in order_by]
+    w = Window.partitionBy(key, BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_product = F.first(F.when(is_product, F.struct(*[F.col(c) for c in carry])), ignorenulls=True).over(w)
     carried = salted.withColumn("_first", first_product).where(~is_product)
     return carried.select(

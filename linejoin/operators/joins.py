@@ -10,8 +10,9 @@
 
 Broadcasting is only done behind a measured size: :func:`materialize_lookup`
 writes the dimension to the checkpoint folder once, measures its bytes, and
-reports whether it fits under the limit. Beyond the limit the joins fall back
-to a shuffle join, where adaptive execution splits a hot key's partition.
+reports whether it fits under the limit. Beyond the limit the inner and left
+joins fall back to a shuffle join that splits the fact side's hot keys; the
+map-side join refuses to run rather than move the fact side.
 """
 
 from __future__ import annotations
@@ -73,10 +74,36 @@ def materialize_lookup(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) ->
     return Lookup(written, int(row["rows"]), int(row["bytes"] or 0), limit)
 
 
-def _select_detail(joined: DataFrame, fact_cols: Sequence[str], dim_cols: Sequence[str], order: Sequence[str] | None):
-    if order is None:
-        return joined
-    return joined.select(*order)
+class BroadcastTooLarge(ValueError):
+    """A map-side join was asked for but the dimension exceeds the broadcast limit."""
+
+
+def _select(joined: DataFrame, select: Sequence[str] | None) -> DataFrame:
+    return joined if select is None else joined.select(*select)
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    how: str,
+    rows_per_bucket: int | None = None,
+) -> DataFrame:
+    """Shuffle equi-join in which the fact side's hot keys are split.
+
+    Keys with more than ``rows_per_bucket`` fact rows are spread over several
+    buckets and their dimension rows repeated into each bucket (see
+    :mod:`linejoin.operators.skew`), so one key never has to be joined in one
+    task. ``how`` is ``'inner'`` or ``'left'``; results equal the plain join.
+    """
+    from linejoin.operators import skew
+
+    per_bucket = rows_per_bucket or skew.DEFAULT_ROWS_PER_BUCKET
+    checkpoint_dir(fact.sparkSession)
+    hot = skew.hot_keys(fact, on, per_bucket).checkpoint(eager=True)
+    facts = skew.salt_facts(fact, on, hot)
+    dims = skew.salt_dimension(dim, on, hot)
+    return facts.join(dims, [on, skew.BUCKET], how).drop(skew.BUCKET)
 
 
 def inner_join(
@@ -84,14 +111,21 @@ def inner_join(
     dim: DataFrame,
     on: str,
     select: Sequence[str] | None = None,
+    limit: int = DEFAULT_BROADCAST_LIMIT,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Inner equi-join on column ``on`` with bag semantics.
 
     m fact rows and n dimension rows of one key give m x n rows; rows of
-    either side without a partner, and null keys, give none. Catalyst picks the
-    strategy; a hot key on the fact side is split by adaptive skew handling.
+    either side without a partner, and null keys, give none. The dimension is
+    written once and measured: under ``limit`` it is broadcast and the fact
+    side is joined where it lies; over it, both sides are shuffled with the
+    fact side's hot keys split (:func:`salted_join`).
     """
-    return _select_detail(fact.join(dim, on=on, how="inner"), fact.columns, dim.columns, select)
+    lookup = materialize_lookup(dim, limit)
+    if lookup.broadcastable:
+        return _select(fact.join(F.broadcast(lookup.df), on=on, how="inner"), select)
+    return _select(salted_join(fact, lookup.df, on, "inner", rows_per_bucket), select)
 
 
 def one_row_per_key(
@@ -127,17 +161,19 @@ def left_lookup_join(
     order_by: Sequence[str],
     select: Sequence[str] | None = None,
     limit: int = DEFAULT_BROADCAST_LIMIT,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Left outer join that never fans out: one output row per fact row.
 
     The dimension is reduced to one row per key with :func:`one_row_per_key`,
     then joined; unmatched fact rows and null keys get nulls. The reduced
     dimension is broadcast when its measured size is under ``limit``,
-    otherwise the join shuffles both sides.
+    otherwise both sides are shuffled with hot keys split.
     """
     lookup = materialize_lookup(one_row_per_key(dim, on, order_by), limit)
-    right = F.broadcast(lookup.df) if lookup.broadcastable else lookup.df
-    return _select_detail(fact.join(right, on=on, how="left"), fact.columns, dim.columns, select)
+    if lookup.broadcastable:
+        return _select(fact.join(F.broadcast(lookup.df), on=on, how="left"), select)
+    return _select(salted_join(fact, lookup.df, on, "left", rows_per_bucket), select)
 
 
 def broadcast_join(
@@ -151,15 +187,20 @@ def broadcast_join(
     """Map-side join: replicate ``dim`` to every executor, leave ``fact`` in place.
 
     ``how`` is ``'inner'`` or ``'left'``. For a left lookup pass a dimension
-    that already has one row per key. ``dim`` is written once and measured;
-    past ``limit`` the broadcast would not fit executor memory, so the join
-    falls back to a shuffle join instead of failing.
+    that already has one row per key. ``dim`` is written once and measured
+    first; past ``limit`` it would not fit executor memory, and since the
+    caller asked for the fact side never to move, :class:`BroadcastTooLarge`
+    is raised instead of silently shuffling.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     lookup = materialize_lookup(dim, limit)
-    right = F.broadcast(lookup.df) if lookup.broadcastable else lookup.df
-    return _select_detail(fact.join(right, on=on, how=how), fact.columns, dim.columns, select)
+    if not lookup.broadcastable:
+        raise BroadcastTooLarge(
+            f"dimension measures {lookup.bytes} bytes, over the broadcast limit of {limit}; "
+            "use inner_join or left_lookup_join, which shuffle instead"
+        )
+    return _select(fact.join(F.broadcast(lookup.df), on=on, how=how), select)
 
 
 def checked_broadcast(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linejoin.functions.text import int32_or_null
 from linejoin.schemas import DETAIL_TABLE_COLUMNS
 
-_NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\z")
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 def _text_table(name: str) -> str:
@@ -43,7 +43,7 @@ def register_text_table(
     ``null_token``, or empty, is null. Int columns hold a field's value when it
     is an optional sign and ASCII digits within int32, else null.
     """
-    if not _NAME.match(name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"not a plain table name: {name!r}")
     text_table = _text_table(name)
     cols = ", ".join(f"`{c}` STRING" for c, _ in columns)
