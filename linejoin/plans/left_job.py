@@ -42,9 +42,9 @@ from linejoin.operators.parsing import (
 )
 from linejoin.operators.routing import route_by_field_count
 from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND
-from linejoin.session import path_exists
+from linejoin.session import fresh_dir, path_exists
 from linejoin.sinks.text import space_delimited_line, write_space_delimited
-from linejoin.sources.lines import read_line_tables, with_provenance
+from linejoin.sources.lines import read_line_tables, read_space_delimited, with_provenance
 
 SENTINEL_ID = -1
 
@@ -172,14 +172,37 @@ def run_left_join_job(
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed line tables (``<tables_dir>/<name>.parquet``).
 
+# The written detail text read back: pid is an int here, NULL is null.
+DETAIL_TEXT_COLUMNS = (
+    ("id", "int"),
+    ("order_date", "string"),
+    ("pid", "int"),
+    ("name", "string"),
+    ("price", "int"),
+    ("num", "int"),
+)
+
 
 def _job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_tables(spark, tables_dir)
 
 
-def left_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order line with its product's name and price or nulls."""
-    return left_join_detail(_job_lines(spark, tables_dir))
+def left_join_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Run the left join job over the landed lines and read its text output back.
+
+    Malformed lines are quarantined and left out. ``output_path`` and
+    ``quarantine_path`` default to new folders under the session's checkpoint
+    folder.
+    """
+    output_path = output_path or fresh_dir(spark, "left-detail")
+    quarantine_path = quarantine_path or fresh_dir(spark, "left-quarantine")
+    run_left_join_job(spark, _job_lines(spark, tables_dir), output_path, quarantine_path, on_malformed="drop")
+    return read_space_delimited(spark, output_path, DETAIL_TEXT_COLUMNS, null_token="NULL")
 
 
 def left_join_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,4 +269,3 @@ def file_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ("order_file_lines", "product_file_lines", "other_file_lines", "detail_file_lines")
     )
     return with_provenance(lines)
-

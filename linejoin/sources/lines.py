@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linejoin.functions.text import file_name, file_stem
+from linejoin.functions.text import file_name, file_stem, int32_or_null
 from linejoin.schemas import LINE_SCHEMA
 
 # The landed line tables that make up one input folder of the jobs.
@@ -64,3 +64,25 @@ def with_provenance(lines: DataFrame) -> DataFrame:
         file_name("file_path").alias("file_name"),
         file_stem("file_path").alias("file_stem"),
     )
+
+
+def read_space_delimited(
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[tuple[str, str]],
+    null_token: str | None = "NULL",
+) -> DataFrame:
+    """Read a folder of single-space-delimited text back into typed columns.
+
+    Field i fills column i; ``columns`` are (name, ``'int'`` or ``'string'``)
+    pairs. A field equal to ``null_token`` is null; int fields follow the
+    int32 rule of the jobs. Missing fields are null and extra fields ignored.
+    """
+    fields = F.split(F.col("value"), " ", -1)
+    out = []
+    for i, (name, kind) in enumerate(columns):
+        raw = F.get(fields, i)
+        if null_token is not None:
+            raw = F.when(raw != F.lit(null_token), raw)
+        out.append((int32_or_null(raw) if kind == "int" else raw).alias(name))
+    return spark.read.format("text").load(path).select(*out)
