@@ -1,10 +1,12 @@
 """Expose a folder of space-delimited detail text as a typed SQL table.
 
-The folder is registered in place as an external table: nothing is moved or
-copied, and dropping the table leaves the files. The external table reads
-every field as text with Spark's CSV source (single-space separator, no
-quoting, a chosen null marker); a view on top types the int columns with the
-same int32 rule the jobs use, so ``+7`` is 7 and ``19.99`` is null.
+The folder is registered in place as an external table of text lines: nothing
+is moved or copied, and dropping the table leaves the files. A view of the
+chosen name splits each line at single spaces (a tab is data) and types the
+fields: field i fills column i, missing fields are null, extra fields are
+ignored, an empty field or the null marker is null, and int columns follow the
+same int32 rule as the jobs, so ``+7`` is 7 and ``19.99`` is null. Every line
+is a row, blank ones included.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from linejoin.schemas import DETAIL_TABLE_COLUMNS
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
-def _text_table(name: str) -> str:
-    return f"{name}_text"
+def _lines_table(name: str) -> str:
+    return f"{name}_lines"
 
 
 def _sql_string(value: str) -> str:
@@ -38,30 +40,27 @@ def register_text_table(
 ) -> DataFrame:
     """Register ``path`` as table ``name`` with typed ``columns`` and return it.
 
-    Fields are the pieces between single spaces (a tab is data); missing
-    fields are null and extra fields ignored. A field equal to
-    ``null_token``, or empty, is null. Int columns hold a field's value when it
-    is an optional sign and ASCII digits within int32, else null.
+    ``columns`` are (name, SQL type) pairs; ``'int'`` columns use the int32
+    rule, others are cast from text. A field equal to ``null_token``, or
+    empty, is null. The lines live in the external table ``<name>_lines``;
+    ``name`` is a view over it.
     """
     if not _NAME.fullmatch(name):
         raise ValueError(f"not a plain table name: {name!r}")
-    text_table = _text_table(name)
-    cols = ", ".join(f"`{c}` STRING" for c, _ in columns)
-    spark.sql(
-        f"CREATE TABLE `{text_table}` ({cols}) USING csv "
-        f"OPTIONS (sep ' ', quote '', header 'false', mode 'PERMISSIVE', "
-        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
-        f"nullValue {_sql_string(null_token)}) "
-        f"LOCATION {_sql_string(path)}"
-    )
-    typed = spark.table(text_table).select(
-        *[int32_or_null(c).alias(c) if t == "int" else F.col(c).cast(t).alias(c) for c, t in columns]
-    )
-    typed.createOrReplaceTempView(name)
+    lines_table = _lines_table(name)
+    spark.sql(f"CREATE TABLE `{lines_table}` (value STRING) USING text LOCATION {_sql_string(path)}")
+    fields = F.split(F.col("value"), " ", -1)
+    typed = []
+    for i, (col_name, col_type) in enumerate(columns):
+        raw = F.get(fields, i)
+        raw = F.when((raw != F.lit("")) & (raw != F.lit(null_token)), raw)
+        value = int32_or_null(raw) if col_type == "int" else raw.cast(col_type)
+        typed.append(value.alias(col_name))
+    spark.table(lines_table).select(*typed).createOrReplaceTempView(name)
     return spark.table(name)
 
 
 def drop_text_table(spark: SparkSession, name: str) -> None:
     """Drop table ``name``; its folder and files stay where they are."""
     spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS `{_text_table(name)}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{_lines_table(name)}`")
