@@ -88,14 +88,15 @@ def malformed_typed_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def split_text_fields(lines: DataFrame, match_on: str = "file_path") -> DataFrame:
+def split_text_fields(lines: DataFrame, match_on: str = "file_path", kind: str | None = None) -> DataFrame:
     """Route lines by path and split them at single spaces, keeping text.
 
+    With ``kind`` given, every line is of that kind and paths play no part.
     Zero-length lines and lines of unrelated files are left out. Adds ``kind``,
     ``n_fields``, ``well_formed`` (enough fields for the kind) and the fields
     ``f0`` to ``f3`` (null where absent). Extra fields are ignored.
     """
-    kind = path_kind(routing_column(match_on))
+    kind = F.lit(kind) if kind is not None else path_kind(routing_column(match_on))
     routed = lines.where(kind.isNotNull() & (F.col("line") != F.lit(""))).withColumn("kind", kind)
     split = routed.withColumn("_fields", space_fields("line"))
     n = F.size("_fields")

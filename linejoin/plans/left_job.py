@@ -41,13 +41,11 @@ from linejoin.operators.parsing import (
     typed_orders,
 )
 from linejoin.operators.routing import route_by_field_count
-from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND
+from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND, SENTINEL_ID
 from linejoin.session import fresh_dir, path_exists
 from linejoin.sinks.text import space_delimited_line, write_space_delimited
 from linejoin.sources.lines import read_line_tables, read_space_delimited, with_provenance
 
-SENTINEL_ID = -1
-
 # Output order of the job: numeric pid, then every other column, nulls first.
 DETAIL_ORDER_COLUMNS = ("pid", "id", "order_date", "name", "price", "num")
 

@@ -23,16 +23,11 @@ from linejoin.operators.profiling import (
     join_fanout_per_key as fanout,
     top_keys,
 )
-from linejoin.schemas import DETAIL_COLUMNS, PRODUCT_COLUMNS, TAGGED_COLUMNS
+from linejoin.schemas import DETAIL_COLUMNS, KEEP_ORDER, PRODUCT_COLUMNS, SENTINEL_ID, TAGGED_COLUMNS
 from linejoin.session import fresh_dir
 from linejoin.sinks.text import write_key_sharded
 from linejoin.sources.records import read_orders, read_products
 
-SENTINEL_ID = -1
-
-# The kept product of a key: least name (code point), then least price, nulls last.
-KEEP_ORDER = ("name", "price")
-
 # Shards of the key-sharded export.
 SHARDS = 4
 

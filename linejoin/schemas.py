@@ -69,3 +69,9 @@ TAGGED_COLUMNS = ("kind", "pid", "id", "order_date", "num", "name", "price")
 
 ORDER_KIND = "order"
 PRODUCT_KIND = "product"
+
+# Order id that marks a row to drop before the left join.
+SENTINEL_ID = -1
+
+# A key's kept product: least name (by code point), then least price, nulls last.
+KEEP_ORDER = ("name", "price")

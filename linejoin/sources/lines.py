@@ -86,3 +86,28 @@ def read_space_delimited(
             raw = F.when(raw != F.lit(null_token), raw)
         out.append((int32_or_null(raw) if kind == "int" else raw).alias(name))
     return spark.read.format("text").load(path).select(*out)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def read_line_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A landed line table read as a stream: files that appear later are new input.
+
+    A table stored as a folder is watched as that folder. A table stored as a
+    single file is addressed through a pattern matching just that file,
+    since a file stream source watches folders or patterns, not files.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if not _is_dir(spark, path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
