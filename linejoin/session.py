@@ -7,22 +7,31 @@ setting; whoever builds the session decides where it points.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering it with the context if needed."""
+    """The session's checkpoint folder, registering it with the context if needed.
+
+    The folder comes from ``spark.checkpoint.dir``. Only a local-mode session
+    without that setting gets a fresh scratch folder of its own, since all of
+    its tasks share one machine; any other session must name a shared folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        configured = tempfile.mkdtemp(prefix="linejoin-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
