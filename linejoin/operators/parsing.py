@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linejoin.functions.text import int32_or_null, is_int32, space_fields, whitespace_tokens
+from linejoin.functions.text import int32_or_null, space_fields, whitespace_tokens
 from linejoin.operators.routing import path_kind, routing_column
 from linejoin.schemas import ORDER_KIND, PRODUCT_KIND
 
@@ -35,6 +35,10 @@ def check_on_malformed(on_malformed: str) -> None:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
 
 
+# Only the first four tokens can be int fields; later ones are not parsed.
+_INT_TOKENS = 4
+
+
 def parse_typed_lines(lines: DataFrame) -> DataFrame:
     """Parse every line by token count into one typed, labelled table.
 
@@ -44,30 +48,45 @@ def parse_typed_lines(lines: DataFrame) -> DataFrame:
     ``id``, ``order_date``, ``num``, ``name``, ``price``; the other shape's
     fields are null. A product is ``pid name price`` and an order
     ``id order_date pid num``; pid, price, id and num must be int32.
+
+    Each line is tokenized once into an array of (text, int value) pairs,
+    produced by a generator so that filters on ``kind`` placed later by the
+    caller cannot be pushed beneath it, which would repeat the regular
+    expressions for every reference.
     """
-    tokenized = lines.withColumn("_tok", whitespace_tokens("line"))
+    parsed_tokens = F.transform(
+        whitespace_tokens("line"),
+        lambda t, i: F.struct(
+            t.alias("text"), F.when(i < _INT_TOKENS, int32_or_null(t)).alias("value")
+        ),
+    )
+    tokenized = lines.select("*", F.explode(F.array(parsed_tokens)).alias("_tok"))
     n = F.size("_tok")
-    t0, t1, t2, t3 = (F.get(F.col("_tok"), i) for i in range(4))
-    product_ok = (n == 3) & is_int32(t0) & is_int32(t2)
-    order_ok = (n == 4) & is_int32(t0) & is_int32(t2) & is_int32(t3)
+
+    def text(i: int):
+        return F.get(F.col("_tok"), i)["text"]
+
+    def value(i: int):
+        return F.get(F.col("_tok"), i)["value"]
+
+    product_ok = (n == 3) & value(0).isNotNull() & value(2).isNotNull()
+    order_ok = (n == 4) & value(0).isNotNull() & value(2).isNotNull() & value(3).isNotNull()
     kind = F.when(product_ok, F.lit(PRODUCT_KIND)).when(order_ok, F.lit(ORDER_KIND))
     reason = F.when(~n.isin(3, 4), F.lit(REASON_TOKEN_COUNT)).when(kind.isNull(), F.lit(REASON_NOT_INT))
-    labelled = tokenized.withColumn("n_tokens", n.cast("int")).withColumn("kind", kind).withColumn("reason", reason)
-    is_product = F.col("kind") == PRODUCT_KIND
-    is_order = F.col("kind") == ORDER_KIND
-    pid_text = F.when(is_product, t0).when(is_order, t2)
-    return labelled.select(
+    is_product = kind == PRODUCT_KIND
+    is_order = kind == ORDER_KIND
+    return tokenized.select(
         *[c for c in lines.columns],
-        "n_tokens",
-        "kind",
-        "reason",
-        pid_text.alias("pid_text"),
-        int32_or_null(pid_text).alias("pid"),
-        F.when(is_order, int32_or_null(t0)).alias("id"),
-        F.when(is_order, t1).alias("order_date"),
-        F.when(is_order, int32_or_null(t3)).alias("num"),
-        F.when(is_product, t1).alias("name"),
-        F.when(is_product, int32_or_null(t2)).alias("price"),
+        n.cast("int").alias("n_tokens"),
+        kind.alias("kind"),
+        reason.alias("reason"),
+        F.when(n == 3, text(0)).when(n == 4, text(2)).alias("pid_text"),
+        F.when(is_product, value(0)).when(is_order, value(2)).alias("pid"),
+        F.when(is_order, value(0)).alias("id"),
+        F.when(is_order, text(1)).alias("order_date"),
+        F.when(is_order, value(3)).alias("num"),
+        F.when(is_product, text(1)).alias("name"),
+        F.when(is_product, value(2)).alias("price"),
     )
 
 
