@@ -52,6 +52,10 @@ def spark():
 
 
 @pytest.fixture()
-def scratch_dir(tmp_path) -> str:
-    """A fresh folder for one test's output; its name says nothing about orders or products."""
-    return str(tmp_path)
+def scratch_dir() -> str:
+    """A fresh folder for one test's files.
+
+    Its name is neutral on purpose: path routing looks for the words order
+    and product anywhere in a path, and test names often contain them.
+    """
+    return tempfile.mkdtemp(prefix="run-")
