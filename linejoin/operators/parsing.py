@@ -49,25 +49,21 @@ def parse_typed_lines(lines: DataFrame) -> DataFrame:
     fields are null. A product is ``pid name price`` and an order
     ``id order_date pid num``; pid, price, id and num must be int32.
 
-    Each line is tokenized once into an array of (text, int value) pairs,
-    produced by a generator so that filters on ``kind`` placed later by the
-    caller cannot be pushed beneath it, which would repeat the regular
-    expressions for every reference.
+    Each line is tokenized once, and its first four tokens are parsed as ints
+    once. Both steps are generators that emit exactly one row per line, so
+    filters on ``kind`` placed later cannot be pushed beneath them, which
+    would repeat the regular expressions for every reference to ``kind``.
     """
-    parsed_tokens = F.transform(
-        whitespace_tokens("line"),
-        lambda t, i: F.struct(
-            t.alias("text"), F.when(i < _INT_TOKENS, int32_or_null(t)).alias("value")
-        ),
-    )
-    tokenized = lines.select("*", F.explode(F.array(parsed_tokens)).alias("_tok"))
+    tokenized = lines.select("*", F.explode(F.array(whitespace_tokens("line"))).alias("_tok"))
+    ints = F.struct(*[int32_or_null(F.get(F.col("_tok"), i)).alias(f"v{i}") for i in range(_INT_TOKENS)])
+    tokenized = tokenized.select("*", F.explode(F.array(ints)).alias("_int"))
     n = F.size("_tok")
 
     def text(i: int):
-        return F.get(F.col("_tok"), i)["text"]
+        return F.get(F.col("_tok"), i)
 
     def value(i: int):
-        return F.get(F.col("_tok"), i)["value"]
+        return F.col(f"_int.v{i}")
 
     product_ok = (n == 3) & value(0).isNotNull() & value(2).isNotNull()
     order_ok = (n == 4) & value(0).isNotNull() & value(2).isNotNull() & value(3).isNotNull()
