@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linejoin.operators.joins import one_row_per_key
+from linejoin.operators.joins import checked_broadcast, one_row_per_key
 from linejoin.session import checkpoint_dir
 
 
@@ -27,23 +27,14 @@ def join_fanout_per_key(orders: DataFrame, products: DataFrame, key: str = "pid"
     """Per key present on both sides: ``n_orders``, ``n_products`` and their product ``n_pairs``.
 
     The sum of ``n_pairs`` is the inner join's row count, found without
-    building a single pair.
+    building a single pair. The product side's counts are bounded by the
+    product table and broadcast; the order side is pre-aggregated per task.
     """
     o = key_counts(orders, key, "n_orders")
-    p = key_counts(products, key, "n_products")
+    p = checked_broadcast(key_counts(products, key, "n_products"))
     return o.join(p, key).select(key, "n_orders", "n_products", (F.col("n_orders") * F.col("n_products")).alias("n_pairs"))
 
 
-def rows_without_partner(df: DataFrame, other: DataFrame, key: str = "pid") -> DataFrame:
-    """Rows of ``df`` whose key is null or matches no non-null key of ``other``.
-
-    ``other`` is reduced to its distinct keys first (a partial aggregate), so
-    a large ``other`` shuffles one row per key and task, not every row.
-    """
-    keys = other.where(F.col(key).isNotNull()).select(key).distinct()
-    return df.join(keys, key, "left_anti").select(*df.columns)
-
-
 def duplicate_keys(
     df: DataFrame,
     key: str = "pid",
