@@ -155,11 +155,11 @@ def malformed_text_lines(fields: DataFrame) -> DataFrame:
     )
 
 
-def ingest_delimited(lines: DataFrame, columns: tuple[str, ...], on_malformed: str = "drop") -> DataFrame:
+def ingest_delimited(lines: DataFrame, columns: tuple[str, ...], on_malformed: str = "fail") -> DataFrame:
     """Load single-space-delimited lines as an all-text table of ``columns``.
 
-    Extra fields are ignored. A line with fewer fields than ``columns`` is
-    dropped, or with ``on_malformed='fail'`` makes the whole load fail.
+    Extra fields are ignored. A line with fewer fields than ``columns`` makes
+    the whole load fail, or with ``on_malformed='drop'`` is left out.
     """
     check_on_malformed(on_malformed)
     fields = lines.withColumn("_fields", space_fields("line"))

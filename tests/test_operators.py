@@ -67,10 +67,10 @@ def test_parse_typed_lines_reasons(spark):
 
 def test_ingest_delimited_drops_or_fails_on_short_lines(spark):
     df = lines(spark, ["1 d 7 2 extra", "1 d 7"])
-    rows = ingest_delimited(df, ("id", "order_date", "pid", "num")).collect()
+    rows = ingest_delimited(df, ("id", "order_date", "pid", "num"), on_malformed="drop").collect()
     assert [tuple(r) for r in rows] == [("1", "d", "7", "2")]
     with pytest.raises(Exception, match="too few fields"):
-        ingest_delimited(df, ("id", "order_date", "pid", "num"), on_malformed="fail").collect()
+        ingest_delimited(df, ("id", "order_date", "pid", "num")).collect()
     with pytest.raises(ValueError):
         ingest_delimited(df, ("id",), on_malformed="skip")
     assert issubclass(MalformedInputError, ValueError)
