@@ -2,8 +2,11 @@
 
 Sorts use range partitioning on the full sort key, so a hot key's rows are
 spread over several partitions by the tie-breaking columns instead of landing
-in one task. :func:`with_global_position` numbers the rows of a sorted
-DataFrame 1..N without a single-partition window.
+in one task. Even identical rows are split: :func:`total_sort` appends each
+row's position in its input partition as a last key, which cannot change the
+result (identical rows are interchangeable) but gives the range partitioner
+distinct values to cut between. :func:`with_global_position` numbers the rows
+of a sorted DataFrame 1..N without a single-partition window over the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,18 @@ from linejoin.session import checkpoint_dir
 _ROW_BITS = 33
 
 
+TIE = "_tie"
+
+
+def total_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by ``order``, with copies of one row spread over partitions.
+
+    The extra last key is the row's position in its input partition; it is
+    taken before any shuffle, where the input order is that of the scan.
+    """
+    return df.withColumn(TIE, F.monotonically_increasing_id()).orderBy(*order, F.col(TIE)).drop(TIE)
+
+
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Sort ``df`` by ``order`` and add the 1-based position of every row.
 
@@ -30,7 +45,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     """
     checkpoint_dir(df.sparkSession)
     tagged = (
-        df.orderBy(*order)
+        total_sort(df, order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -67,7 +82,7 @@ def secondary_sort(tagged: DataFrame, key: str = "pid", then_by: Sequence[str] |
     else:
         order = [F.col(key).asc_nulls_first(), F.when(F.col("kind") == PRODUCT_KIND, 0).otherwise(1)]
         order += [F.col(c).asc_nulls_first() for c in then_by]
-    return tagged.orderBy(*order)
+    return total_sort(tagged, order)
 
 
 def text_key_order(key: str = "pid", then_by: Sequence[str] = ()) -> list[Column]:
@@ -77,4 +92,4 @@ def text_key_order(key: str = "pid", then_by: Sequence[str] = ()) -> list[Column
 
 def sort_by_text_key(df: DataFrame, key: str = "pid", then_by: Sequence[str] = ()) -> DataFrame:
     """Sort by the plain text of ``key`` byte-wise, then by ``then_by``."""
-    return df.orderBy(*text_key_order(key, then_by))
+    return total_sort(df, text_key_order(key, then_by))

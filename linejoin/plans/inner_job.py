@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linejoin.functions.text import space_fields
 from linejoin.operators.joins import DEFAULT_BROADCAST_LIMIT, checked_broadcast, inner_join
-from linejoin.operators.ordering import with_global_position
+from linejoin.operators.ordering import total_sort, with_global_position
 from linejoin.operators.parsing import (
     FIELDS_NEEDED,
     MalformedInputError,
@@ -139,7 +139,7 @@ def run_inner_join_job(
     if quarantine_path is not None:
         malformed_text_lines(fields).write.mode("errorifexists").parquet(quarantine_path)
     pairs = inner_pairs(fields, broadcast_limit)
-    out = pairs.select("pid", inner_line(pairs).alias("line")).orderBy(*output_order()).select(
+    out = total_sort(pairs.select("pid", inner_line(pairs).alias("line")), output_order()).select(
         F.col("line").alias("value")
     )
     if single_file:

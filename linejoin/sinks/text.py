@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linejoin.functions.text import text_or_token
+from linejoin.operators.ordering import total_sort
 
 
 def space_delimited_line(columns: Sequence[str], null_token: str = "NULL") -> Column:
@@ -48,7 +49,7 @@ def write_space_delimited(
     everything through one task and is meant for small outputs only.
     """
     columns = list(columns or df.columns)
-    ordered = df.orderBy(*order) if order else df
+    ordered = total_sort(df, order) if order else df
     _write_lines(ordered, space_delimited_line(columns, null_token), path, single_file)
 
 
@@ -63,7 +64,7 @@ def write_key_tab(
 ) -> None:
     """Write ``key``, a tab, then the remaining columns space-joined, per row."""
     rest = [c for c in (columns or df.columns) if c != key]
-    ordered = df.orderBy(*order) if order else df
+    ordered = total_sort(df, order) if order else df
     _write_lines(ordered, key_tab_line(key, rest, null_token), path, single_file)
 
 
@@ -93,8 +94,9 @@ def write_key_sharded(
         raise ValueError("n must be at least 1")
     rest = [c for c in df.columns if c != key]
     then_by = list(then_by) if then_by is not None else rest
-    ordered = df.withColumn("shard", shard_of(key, n)).orderBy(
-        F.col("shard").asc_nulls_first(), F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in then_by]
+    ordered = total_sort(
+        df.withColumn("shard", shard_of(key, n)),
+        [F.col("shard").asc_nulls_first(), F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in then_by]],
     )
     if fmt == "text":
         ordered = ordered.select("shard", space_delimited_line([key, *rest], null_token).alias("value"))

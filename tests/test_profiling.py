@@ -44,3 +44,18 @@ def test_global_position_numbers_rows_in_sort_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(9)
     rows = with_global_position(df, [F.col("v")]).collect()
     assert sorted((r["pos"], r["v"]) for r in rows) == [(i + 1, i) for i in range(5000)]
+
+
+def test_total_sort_spreads_copies_of_one_row(spark):
+    from linejoin.operators.ordering import total_sort
+
+    copies = spark.createDataFrame([(7, "same")] * 5000 + [(i, "other") for i in range(50)], "k int, v string")
+    # Tiny shuffles are otherwise merged into one partition, which would hide the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = total_sort(copies.repartition(8), [F.col("k"), F.col("v")]).withColumn("part", F.spark_partition_id())
+        rows = ordered.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r["part"] for r in rows if r["k"] == 7 and r["v"] == "same"}) > 1
+    assert [(r["k"], r["v"]) for r in rows] == sorted((r["k"], r["v"]) for r in rows)
