@@ -125,19 +125,23 @@ def run_inner_join_job(
 
     ``match_on='file_name'`` routes by the file's name only, so a folder named
     after orders cannot misroute product files. ``on_malformed='fail'``
-    refuses to write anything if a routed line has too few fields; ``'drop'``
+    refuses to write any output if a routed line has too few fields; ``'drop'``
     leaves such lines out. Malformed lines go to ``quarantine_path`` as
-    parquet when given. The output folder must not exist yet.
+    parquet when given, also when a strict run then fails. The output folder
+    must not exist yet.
     """
     check_on_malformed(on_malformed)
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
     fields = split_text_fields(lines, match_on)
-    n_malformed = fields.where(~F.col("well_formed")).count()
-    if on_malformed == "fail" and n_malformed:
-        raise MalformedInputError(f"{n_malformed} routed lines have too few fields")
     if quarantine_path is not None:
+        # One pass writes the quarantine; counting the written rows is cheap.
         malformed_text_lines(fields).write.mode("errorifexists").parquet(quarantine_path)
+        n_malformed = spark.read.parquet(quarantine_path).count()
+    else:
+        n_malformed = fields.where(~F.col("well_formed")).count()
+    if on_malformed == "fail" and n_malformed:
+        raise MalformedInputError(f"{n_malformed} routed lines have too few fields")
     pairs = inner_pairs(fields, broadcast_limit)
     out = total_sort(pairs.select("pid", inner_line(pairs).alias("line")), output_order()).select(
         F.col("line").alias("value")

@@ -161,7 +161,10 @@ def run_left_join_job(
     if on_malformed == "fail" and counts["strict_fails"]:
         raise MalformedInputError(f"{counts['n_malformed']} malformed input lines")
     if quarantine_path is not None:
-        malformed_typed_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+        bad = malformed_typed_lines(parsed)
+        if not counts["n_malformed"]:
+            bad = spark.createDataFrame([], bad.schema)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
     detail = enrich(parsed, product_dimension(summary), broadcast_limit)
     write_space_delimited(detail, output_path, DETAIL_COLUMNS, detail_order(), "NULL", single_file)
     return LeftJoinRun(output_path, quarantine_path, counts)

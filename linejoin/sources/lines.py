@@ -95,8 +95,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+# Files one micro-batch of a line stream takes at most, so a backlog is worked off in steps.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_line_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """A landed line table read as a stream: files that appear later are new input.
 

@@ -207,3 +207,21 @@ def test_key_sharded_export_puts_negative_keys_in_their_shard(spark, scratch_dir
         "shard=1",
         "shard=__HIVE_DEFAULT_PARTITION__",
     ]
+
+
+def test_strict_inner_run_keeps_its_quarantine(spark, scratch_dir):
+    folder = make_input(scratch_dir, {"order.txt": ["106 20200404 1"]})
+    out, bad = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
+    with pytest.raises(MalformedInputError):
+        run_inner(spark, folder, out, quarantine_path=bad)
+    assert not os.path.exists(out)
+    rows = spark.read.parquet(bad).collect()
+    assert [(r["line"], r["kind"], r["n_fields"]) for r in rows] == [("106 20200404 1", "order", 3)]
+
+
+def test_clean_left_run_writes_an_empty_quarantine(spark, scratch_dir):
+    out, bad = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
+    run = run_left(spark, make_input(scratch_dir), out, quarantine_path=bad)
+    assert run.counts["n_malformed"] == 0
+    assert spark.read.parquet(bad).count() == 0
+    assert read_output(out) == LEFT_OUTPUT
