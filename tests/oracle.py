@@ -9,7 +9,10 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "linejoin" / "plans" / "sql"
+PACKAGE = Path(__file__).resolve().parent.parent / "linejoin"
+
+# Reference SQL sits beside the code of the queries it checks.
+SQL_DIRS = (PACKAGE / "plans" / "sql", PACKAGE / "streaming" / "sql")
 
 TABLES = (
     "order_file_lines",
@@ -21,8 +24,12 @@ TABLES = (
 )
 
 
+def sql_files() -> dict[str, Path]:
+    return {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
+
+
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return sql_files()[name].read_text()
 
 
 def _norm(value):
