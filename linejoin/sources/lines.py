@@ -20,24 +20,60 @@ from linejoin.schemas import LINE_SCHEMA
 JOB_LINE_TABLES = ("order_file_lines", "product_file_lines", "other_file_lines")
 
 
-def scan_text_dir(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def scan_text_dir(
+    spark: SparkSession, path: str, recursive: bool = False, line_numbers: bool = False
+) -> DataFrame:
     """Read every text file under ``path`` as lines, each with its source file.
 
-    Columns: ``line_id`` and ``line_no`` (null: a text scan splits files and
-    keeps no line numbers), ``file_path``, ``file_name``, ``file_stem`` and
-    ``line``. ``file_path`` is the URI Spark reports for the file. Files whose
+    Columns: ``line_id`` (null), ``file_path`` (the URI Spark reports for the
+    file), ``line_no``, ``line``, ``file_name`` and ``file_stem``. Files whose
     names start with ``_`` or ``.`` are skipped, as by every Spark file source.
+
+    ``line_no`` is null unless ``line_numbers`` is set. Files are read in
+    splits, so numbering needs the lines of every earlier split of the same
+    file: one extra pass counts lines per split (a pre-aggregated table with
+    one row per split, measured and broadcast), and a line's number is the
+    count before its split plus its place within the split. Nothing is
+    shuffled by file, so one huge file is still read by many tasks.
     """
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    df = reader.load(path)
-    return df.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
+    raw = reader.load(path).select(
         F.col("value").alias("line"),
-    ).select("*", file_name("file_path").alias("file_name"), file_stem("file_path").alias("file_stem"))
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+    )
+    if line_numbers:
+        raw = _number_lines(raw)
+    else:
+        raw = raw.withColumn("line_no", F.lit(None).cast("int"))
+    return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        "file_path",
+        "line_no",
+        "line",
+        file_name("file_path").alias("file_name"),
+        file_stem("file_path").alias("file_stem"),
+    )
+
+
+def _number_lines(raw: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
+    from linejoin.operators.joins import checked_broadcast
+
+    seq = raw.withColumn("_seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("file_path", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = seq.join(checked_broadcast(offsets), ["file_path", "_start"])
+    line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + F.lit(1)
+    return numbered.withColumn("line_no", line_no.cast("int"))
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

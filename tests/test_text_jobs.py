@@ -104,10 +104,11 @@ def test_edge_case(spark, scratch_dir, file, line, left, inner):
 def test_malformed_lines_are_quarantined_when_dropped(spark, scratch_dir):
     folder = make_input(scratch_dir, {"order.txt": ["106 20200404 1 1 gift", ""]})
     out, quarantine = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
-    run = run_left(spark, folder, out, quarantine_path=quarantine, on_malformed="drop")
+    lines = scan_text_dir(spark, folder, line_numbers=True)
+    run = run_left_join_job(spark, lines, out, quarantine_path=quarantine, on_malformed="drop")
     assert read_output(out) == LEFT_OUTPUT
-    bad = {(r["line"], r["n_tokens"], r["reason"]) for r in spark.read.parquet(quarantine).collect()}
-    assert bad == {("106 20200404 1 1 gift", 5, "token_count"), ("", 0, "token_count")}
+    bad = {(r["line"], r["line_no"], r["n_tokens"], r["reason"]) for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {("106 20200404 1 1 gift", 8, 5, "token_count"), ("", 9, 0, "token_count")}
     assert all(r["file_path"].endswith("order.txt") for r in spark.read.parquet(quarantine).collect())
     assert run.counts["n_malformed"] == 2 and run.counts["strict_fails"]
 
@@ -225,3 +226,22 @@ def test_clean_left_run_writes_an_empty_quarantine(spark, scratch_dir):
     assert run.counts["n_malformed"] == 0
     assert spark.read.parquet(bad).count() == 0
     assert read_output(out) == LEFT_OUTPUT
+
+
+def test_text_folder_lines_are_numbered_across_splits(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many")
+    os.makedirs(folder)
+    expected = {}
+    for f in range(3):
+        lines = [f"{f} line {i} " + "x" * (i % 7) for i in range(400)] + ["", "  "]
+        with open(os.path.join(folder, f"part-{f}.txt"), "w") as out:
+            out.write("".join(line + "\n" for line in lines))
+        expected.update({(f"part-{f}.txt", i + 1): line for i, line in enumerate(lines)})
+    # Small splits, so every file is read in many pieces.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = scan_text_dir(spark, folder, line_numbers=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r["file_name"], r["line_no"]): r["line"] for r in rows} == expected
+    assert len(rows) == len(expected)
