@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linejoin.schemas import PRODUCT_KIND
-from linejoin.session import checkpoint_dir
+from linejoin.session import materialize
 
 # Bits of monotonically_increasing_id that hold the row's index within its partition.
 _ROW_BITS = 33
@@ -38,17 +38,17 @@ def total_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Sort ``df`` by ``order`` and add the 1-based position of every row.
 
-    The sorted rows are tagged with their partition and index within it and
-    written to the checkpoint folder, so positions cannot change if a task is
-    re-run. Per-partition row counts (one row per partition) become offsets
-    that are joined back as a broadcast; no step needs all rows in one task.
+    The sorted rows are tagged with their partition and their index within it
+    and written once as parquet under the checkpoint folder, so positions
+    cannot change if a task is re-run and the copy is compressed. Row counts
+    per partition (one row per partition) become offsets that are joined back
+    as a broadcast; no step needs all rows in one task.
     """
-    checkpoint_dir(df.sparkSession)
-    tagged = (
+    tagged = materialize(
         total_sort(df, order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_idx", F.monotonically_increasing_id()),
+        "positions",
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
