@@ -13,14 +13,15 @@ price, ordered by numeric pid.
 
 Plan, per run:
 
-1. One aggregate over all parsed lines, grouped by pid (map-side partial
-   aggregation), yields the product dimension, the line counts and the
-   malformed count together. Malformed lines have no pid and form the null
-   group. The aggregate is small (one row per pid) and is checkpointed.
+1. One aggregate over all parsed lines (map-side partial aggregation),
+   grouped by pid for product lines and into one null group for all other
+   lines, yields the product dimension and every line count together. It is
+   as small as the product dimension and is checkpointed.
 2. Strict mode fails here, before anything is written.
 3. The dimension is written once, measured, and broadcast when it fits; the
    orders are then joined where they lie, with no shuffle, and only the final
    range sort on the full output key moves them.
+4. Matched and unmatched counts are read off the written output.
 """
 
 from __future__ import annotations
@@ -55,19 +56,23 @@ def detail_order() -> list[Column]:
 
 
 def key_summary(parsed: DataFrame) -> DataFrame:
-    """Per pid: line counts by kind and the kept product (least name, then price).
+    """Per product pid: its line count and kept product; one more row for all other lines.
 
-    Malformed lines have a null pid and form the null group.
+    Grouping only product lines by pid keeps the summary as small as the
+    product dimension, however many distinct pids the orders name. Order and
+    malformed lines fall into the null group, which carries their counts.
+    The aggregate is partial per task, so a hot group costs one row per task.
     """
     kind = F.col("kind")
+    is_product = kind == PRODUCT_KIND
     is_order = kind == ORDER_KIND
-    return parsed.groupBy("pid").agg(
+    return parsed.groupBy(F.when(is_product, F.col("pid")).alias("pid")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(kind == PRODUCT_KIND).alias("n_product_lines"),
+        F.count_if(is_product).alias("n_product_lines"),
         F.count_if(is_order & (F.col("id") != SENTINEL_ID)).alias("n_orders"),
         F.count_if(is_order & (F.col("id") == SENTINEL_ID)).alias("n_sentinel"),
         F.count_if(kind.isNull()).alias("n_malformed"),
-        F.min(F.when(kind == PRODUCT_KIND, F.struct("name", "price"))).alias("kept"),
+        F.min(F.when(is_product, F.struct("name", "price"))).alias("kept"),
     )
 
 
@@ -81,27 +86,53 @@ def product_dimension(summary: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(summary: DataFrame) -> DataFrame:
-    """One row of run counts from :func:`key_summary`."""
-    has_product = F.col("n_product_lines") > 0
-    n_malformed = F.sum("n_malformed")
+LINE_COUNTS = ("n_lines", "n_malformed", "n_products", "n_orders", "n_sentinel", "n_dup_pids")
+MATCH_COUNTS = ("n_matched", "n_unmatched")
+
+
+def line_counts(summary: DataFrame) -> DataFrame:
+    """One row of line counts from :func:`key_summary`; ``n_orders`` includes sentinels."""
     return summary.agg(
         F.sum("n_lines").alias("n_lines"),
-        n_malformed.alias("n_malformed"),
+        F.sum("n_malformed").alias("n_malformed"),
         F.sum("n_product_lines").alias("n_products"),
         (F.sum("n_orders") + F.sum("n_sentinel")).alias("n_orders"),
         F.sum("n_sentinel").alias("n_sentinel"),
-        F.sum(F.when(has_product, F.col("n_orders")).otherwise(0)).alias("n_matched"),
-        F.sum(F.when(~has_product, F.col("n_orders")).otherwise(0)).alias("n_unmatched"),
         F.count_if(F.col("n_product_lines") >= 2).alias("n_dup_pids"),
-    ).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
-            "n_lines", "n_malformed", "n_products", "n_orders", "n_sentinel", "n_matched", "n_unmatched", "n_dup_pids"
-        )],
-        (F.coalesce(F.col("n_malformed"), F.lit(0)) > 0).alias("strict_fails"),
     )
 
 
+def match_counts(parsed: DataFrame, dimension: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Enriched orders with and without a product, counted against the broadcast dimension."""
+    keys = checked_broadcast(dimension.select("pid", F.lit(True).alias("_has")), limit)
+    joined = order_facts(parsed).join(keys, "pid", "left")
+    return joined.agg(
+        F.count_if(F.col("_has").isNotNull()).alias("n_matched"),
+        F.count_if(F.col("_has").isNull()).alias("n_unmatched"),
+    )
+
+
+def written_match_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Matched and unmatched lines of a written output: unmatched lines read ``NULL NULL``.
+
+    A matched line always has an int price, so the check is exact even for a
+    product named NULL.
+    """
+    fields = F.split(F.col("value"), " ", -1)
+    unmatched = (F.get(fields, 3) == F.lit("NULL")) & (F.get(fields, 4) == F.lit("NULL"))
+    return spark.read.format("text").load(output_path).agg(
+        F.count_if(~unmatched).alias("n_matched"), F.count_if(unmatched).alias("n_unmatched")
+    )
+
+
+def run_counts(lines_part: DataFrame, matched_part: DataFrame) -> DataFrame:
+    """One row of run counts from :func:`line_counts` and a match count row."""
+    names = LINE_COUNTS[:5] + MATCH_COUNTS + LINE_COUNTS[5:]
+    both = lines_part.unionByName(matched_part, allowMissingColumns=True)
+    summed = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+    return summed.select(*names, (F.col("n_malformed") > 0).alias("strict_fails"))
+
+
 def order_facts(parsed: DataFrame) -> DataFrame:
     """Typed order rows that are enriched: well-formed, sentinel id dropped."""
     return typed_orders(parsed).where(F.col("id") != SENTINEL_ID).select(
@@ -157,8 +188,8 @@ def run_left_join_job(
         raise FileExistsError(f"output folder already exists: {output_path}")
     parsed = parse_typed_lines(lines)
     summary = key_summary(parsed).checkpoint(eager=True)
-    counts = run_counts(summary).first().asDict()
-    if on_malformed == "fail" and counts["strict_fails"]:
+    counts = line_counts(summary).first().asDict()
+    if on_malformed == "fail" and counts["n_malformed"]:
         raise MalformedInputError(f"{counts['n_malformed']} malformed input lines")
     if quarantine_path is not None:
         bad = malformed_typed_lines(parsed)
@@ -167,6 +198,8 @@ def run_left_join_job(
         bad.write.mode("errorifexists").parquet(quarantine_path)
     detail = enrich(parsed, product_dimension(summary), broadcast_limit)
     write_space_delimited(detail, output_path, DETAIL_COLUMNS, detail_order(), "NULL", single_file)
+    counts.update(written_match_counts(spark, output_path).first().asDict())
+    counts["strict_fails"] = counts["n_malformed"] > 0
     return LeftJoinRun(output_path, quarantine_path, counts)
 
 
@@ -229,8 +262,10 @@ def malformed_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def left_join_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row of a left join run."""
-    return run_counts(key_summary(parse_typed_lines(_job_lines(spark, tables_dir))))
+    """One summary row of a left join run: the bounded summary, then one counting pass."""
+    parsed = parse_typed_lines(_job_lines(spark, tables_dir))
+    summary = key_summary(parsed).checkpoint(eager=True)
+    return run_counts(line_counts(summary), match_counts(parsed, product_dimension(summary)))
 
 
 def typed_line_records(spark: SparkSession, tables_dir: str) -> DataFrame:
