@@ -28,11 +28,12 @@ def join_fanout_per_key(orders: DataFrame, products: DataFrame, key: str = "pid"
 
     The sum of ``n_pairs`` is the inner join's row count, found without
     building a single pair. The product side's counts are bounded by the
-    product table and broadcast; the order side is pre-aggregated per task.
+    product table and broadcast; orders are matched against them where they
+    lie, so only keys that have products are grouped, pre-aggregated per task.
     """
-    o = key_counts(orders, key, "n_orders")
     p = checked_broadcast(key_counts(products, key, "n_products"))
-    return o.join(p, key).select(key, "n_orders", "n_products", (F.col("n_orders") * F.col("n_products")).alias("n_pairs"))
+    o = orders.select(key).join(p, key).groupBy(key, "n_products").agg(F.count(F.lit(1)).alias("n_orders"))
+    return o.select(key, "n_orders", "n_products", (F.col("n_orders") * F.col("n_products")).alias("n_pairs"))
 
 
 def duplicate_keys(

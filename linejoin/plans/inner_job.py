@@ -70,9 +70,10 @@ def inner_join_lines(pairs: DataFrame) -> DataFrame:
 def run_counts(lines: DataFrame, match_on: str = "file_path", limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row of run counts, the pair count included, without building a pair.
 
-    The line counts are one global aggregate. ``n_pairs`` is the sum over
-    keys of (orders x products), from per-key counts pre-aggregated in every
-    task; the product side's counts are bounded and broadcast.
+    The line counts are one global aggregate. ``n_pairs`` is the sum, over
+    order lines, of the number of products with the same key: the product
+    side's per-key counts are bounded and broadcast, so the orders are never
+    grouped by key and no pair is built.
     """
     kind = path_kind(routing_column(match_on))
     empty = F.col("line") == F.lit("")
@@ -90,11 +91,8 @@ def run_counts(lines: DataFrame, match_on: str = "file_path", limit: int = DEFAU
         F.count_if(routed & ~ok).alias("n_malformed"),
     )
     fields = split_text_fields(lines, match_on)
-    per_order_key = key_counts(text_orders(fields), "pid", "n_o")
     per_product_key = checked_broadcast(key_counts(text_products(fields), "pid", "n_p"), limit)
-    pairs = per_order_key.join(per_product_key, "pid").agg(
-        F.sum(F.col("n_o") * F.col("n_p")).alias("n_pairs")
-    )
+    pairs = text_orders(fields).join(per_product_key, "pid").agg(F.sum("n_p").alias("n_pairs"))
     names = ("n_lines", "n_empty", "n_ignored", "n_orders", "n_products", "n_malformed", "n_pairs")
     both = totals.unionByName(pairs, allowMissingColumns=True)
     summed = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
