@@ -102,16 +102,6 @@ def line_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def match_counts(parsed: DataFrame, dimension: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Enriched orders with and without a product, counted against the broadcast dimension."""
-    keys = checked_broadcast(dimension.select("pid", F.lit(True).alias("_has")), limit)
-    joined = order_facts(parsed).join(keys, "pid", "left")
-    return joined.agg(
-        F.count_if(F.col("_has").isNotNull()).alias("n_matched"),
-        F.count_if(F.col("_has").isNull()).alias("n_unmatched"),
-    )
-
-
 def written_match_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """Matched and unmatched lines of a written output: unmatched lines read ``NULL NULL``.
 
@@ -125,12 +115,39 @@ def written_match_counts(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
-def run_counts(lines_part: DataFrame, matched_part: DataFrame) -> DataFrame:
-    """One row of run counts from :func:`line_counts` and a match count row."""
+def one_pass_run_counts(parsed: DataFrame) -> DataFrame:
+    """All run counts in one job: lines grouped by pid, then reduced to one row.
+
+    Whether an order is matched depends on its pid having a product line
+    anywhere in the input, so orders are counted per pid next to the pid's
+    product lines. The per-pid counts are partial aggregates that exist only
+    inside the shuffle and are reduced at once; nothing is materialized.
+    """
+    kind = F.col("kind")
+    is_order = kind == ORDER_KIND
+    per_pid = parsed.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(kind == PRODUCT_KIND).alias("n_product_lines"),
+        F.count_if(is_order & (F.col("id") != SENTINEL_ID)).alias("n_orders"),
+        F.count_if(is_order & (F.col("id") == SENTINEL_ID)).alias("n_sentinel"),
+        F.count_if(kind.isNull()).alias("n_malformed"),
+    )
+    has_product = F.col("n_product_lines") > 0
+    counts = per_pid.agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_malformed").alias("n_malformed"),
+        F.sum("n_product_lines").alias("n_products"),
+        (F.sum("n_orders") + F.sum("n_sentinel")).alias("n_orders"),
+        F.sum("n_sentinel").alias("n_sentinel"),
+        F.sum(F.when(has_product, F.col("n_orders")).otherwise(0)).alias("n_matched"),
+        F.sum(F.when(~has_product, F.col("n_orders")).otherwise(0)).alias("n_unmatched"),
+        F.count_if(F.col("n_product_lines") >= 2).alias("n_dup_pids"),
+    )
     names = LINE_COUNTS[:5] + MATCH_COUNTS + LINE_COUNTS[5:]
-    both = lines_part.unionByName(matched_part, allowMissingColumns=True)
-    summed = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
-    return summed.select(*names, (F.col("n_malformed") > 0).alias("strict_fails"))
+    return counts.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names],
+        (F.coalesce(F.col("n_malformed"), F.lit(0)) > 0).alias("strict_fails"),
+    )
 
 
 def order_facts(parsed: DataFrame) -> DataFrame:
@@ -262,10 +279,8 @@ def malformed_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def left_join_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row of a left join run: the bounded summary, then one counting pass."""
-    parsed = parse_typed_lines(_job_lines(spark, tables_dir))
-    summary = key_summary(parsed).checkpoint(eager=True)
-    return run_counts(line_counts(summary), match_counts(parsed, product_dimension(summary)))
+    """One summary row of a left join run, in one pass over the lines."""
+    return one_pass_run_counts(parse_typed_lines(_job_lines(spark, tables_dir)))
 
 
 def typed_line_records(spark: SparkSession, tables_dir: str) -> DataFrame:
