@@ -70,33 +70,43 @@ def inner_join_lines(pairs: DataFrame) -> DataFrame:
 def run_counts(lines: DataFrame, match_on: str = "file_path", limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row of run counts, the pair count included, without building a pair.
 
-    The line counts are one global aggregate. ``n_pairs`` is the sum, over
-    order lines, of the number of products with the same key: the product
-    side's per-key counts are bounded and broadcast, so the orders are never
-    grouped by key and no pair is built.
+    The products' per-key line counts come first, from the product files
+    alone (path routing lets the scan skip every other file); they are bounded
+    and broadcast. One pass over all lines then counts every kind of line and
+    adds, for each well-formed order, the number of products with its key:
+    that sum is the pair count. Orders are never grouped by key.
     """
+    per_product_key = checked_broadcast(
+        key_counts(text_products(split_text_fields(lines, match_on)), "pid", "n_p"), limit
+    )
     kind = path_kind(routing_column(match_on))
-    empty = F.col("line") == F.lit("")
-    routed = kind.isNotNull() & ~empty
-    n = F.size(space_fields("line"))
-    ok = n >= F.when(kind == ORDER_KIND, F.lit(FIELDS_NEEDED[ORDER_KIND])).otherwise(
+    labelled = lines.select(
+        kind.alias("kind"), (F.col("line") == F.lit("")).alias("empty"), space_fields("line").alias("_f")
+    )
+    routed = F.col("kind").isNotNull() & ~F.col("empty")
+    needed = F.when(F.col("kind") == ORDER_KIND, F.lit(FIELDS_NEEDED[ORDER_KIND])).otherwise(
         F.lit(FIELDS_NEEDED[PRODUCT_KIND])
     )
-    totals = lines.agg(
+    ok = F.size("_f") >= needed
+    is_order = routed & ok & (F.col("kind") == ORDER_KIND)
+    probe = labelled.select(
+        "kind", "empty", routed.alias("routed"), ok.alias("ok"), F.when(is_order, F.get(F.col("_f"), 2)).alias("pid")
+    )
+    joined = probe.join(per_product_key, "pid", "left")
+    counts = joined.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(kind.isNotNull() & empty).alias("n_empty"),
-        F.count_if(kind.isNull()).alias("n_ignored"),
-        F.count_if(routed & ok & (kind == ORDER_KIND)).alias("n_orders"),
-        F.count_if(routed & ok & (kind == PRODUCT_KIND)).alias("n_products"),
-        F.count_if(routed & ~ok).alias("n_malformed"),
+        F.count_if(F.col("kind").isNotNull() & F.col("empty")).alias("n_empty"),
+        F.count_if(F.col("kind").isNull()).alias("n_ignored"),
+        F.count_if(F.col("routed") & F.col("ok") & (F.col("kind") == ORDER_KIND)).alias("n_orders"),
+        F.count_if(F.col("routed") & F.col("ok") & (F.col("kind") == PRODUCT_KIND)).alias("n_products"),
+        F.count_if(F.col("routed") & ~F.col("ok")).alias("n_malformed"),
+        F.sum("n_p").alias("n_pairs"),
     )
-    fields = split_text_fields(lines, match_on)
-    per_product_key = checked_broadcast(key_counts(text_products(fields), "pid", "n_p"), limit)
-    pairs = text_orders(fields).join(per_product_key, "pid").agg(F.sum("n_p").alias("n_pairs"))
     names = ("n_lines", "n_empty", "n_ignored", "n_orders", "n_products", "n_malformed", "n_pairs")
-    both = totals.unionByName(pairs, allowMissingColumns=True)
-    summed = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
-    return summed.select(*names, (F.col("n_malformed") > 0).alias("strict_fails"))
+    return counts.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names],
+        (F.coalesce(F.col("n_malformed"), F.lit(0)) > 0).alias("strict_fails"),
+    )
 
 
 @dataclass(frozen=True)
