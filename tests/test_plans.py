@@ -50,3 +50,15 @@ def test_record_scans_read_only_needed_columns(spark, small_dir):
     text = plan(records.hot_pid_report(spark, small_dir))
     assert "ReadSchema: struct<pid:int>" in text
     assert "order_date" not in text
+
+
+def test_left_job_moves_orders_only_for_the_output_sort(spark, small_dir):
+    from linejoin.operators.parsing import parse_typed_lines
+    from linejoin.plans.left_job import enrich, key_summary, product_dimension
+    from linejoin.sources.lines import read_line_tables
+
+    parsed = parse_typed_lines(read_line_tables(spark, small_dir))
+    detail = enrich(parsed, product_dimension(key_summary(parsed).checkpoint(eager=True)))
+    text = plan(detail)
+    assert "BroadcastHashJoin" in text
+    assert "Exchange" not in text.replace("BroadcastExchange", "")
