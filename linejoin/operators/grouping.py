@@ -65,14 +65,12 @@ def cogroup_by_key(
     inner-join row count, and every order row appears exactly once.
     """
     is_order = F.col("kind") == ORDER_KIND
+    is_product = F.col("kind") == PRODUCT_KIND
     orders = tagged.where(is_order)
-    products = tagged.where(F.col("kind") == PRODUCT_KIND)
     hot = hot_keys(orders, key, rows_per_bucket)
-    salted = salt_facts(orders, key, hot).unionByName(salt_dimension(products, key, hot))
+    salted = salt_facts(orders, key, hot).unionByName(salt_dimension(tagged.where(is_product), key, hot))
     order_struct = F.struct(*[F.col(c) for c in order_fields])
     product_struct = F.struct(*[F.col(c) for c in product_fields])
-    is_order = F.col("kind") == ORDER_KIND
-    is_product = F.col("kind") == PRODUCT_KIND
     grouped = salted.groupBy(key, BUCKET).agg(
         F.sort_array(F.collect_list(F.when(is_order, order_struct))).alias("orders"),
         F.sort_array(F.collect_list(F.when(is_product, product_struct))).alias("products"),

@@ -121,7 +121,7 @@ def approx_heavy_hitters(
     summaries are shuffled. Estimates are underestimates by at most
     ``error * N``: every key with at least ``(fraction + error) * N`` rows is
     reported, none with fewer than ``fraction * N``. Null keys are never
-    reported but count in ``N``.
+    reported but count in ``N``. The key must be an integer column.
     """
     capacity = math.ceil(1.0 / error)
     schema = f"{key} long, count long, rows long"
