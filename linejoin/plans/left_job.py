@@ -13,6 +13,8 @@ price, ordered by numeric pid.
 
 Plan, per run:
 
+0. Lines are parsed once and the typed result is written as parquet under
+   the checkpoint folder; every later step reads that copy.
 1. One aggregate over all parsed lines (map-side partial aggregation),
    grouped by pid for product lines and into one null group for all other
    lines, yields the product dimension and every line count together. It is
@@ -22,6 +24,9 @@ Plan, per run:
    orders are then joined where they lie, with no shuffle, and only the final
    range sort on the full output key moves them.
 4. Matched and unmatched counts are read off the written output.
+
+So the raw text is read and parsed once; the parsed copy is read three times
+with only the columns each step needs.
 """
 
 from __future__ import annotations
@@ -43,7 +48,7 @@ from linejoin.operators.parsing import (
 )
 from linejoin.operators.routing import route_by_field_count
 from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND, SENTINEL_ID
-from linejoin.session import fresh_dir, path_exists
+from linejoin.session import fresh_dir, materialize, path_exists
 from linejoin.sinks.text import space_delimited_line, write_space_delimited
 from linejoin.sources.lines import read_line_tables, read_space_delimited, with_provenance
 
@@ -175,6 +180,19 @@ def left_join_lines(detail: DataFrame) -> DataFrame:
     return positioned.select("pos", space_delimited_line(DETAIL_COLUMNS).alias("line"))
 
 
+def materialize_parsed(lines: DataFrame) -> DataFrame:
+    """Parse the lines once and keep the typed result under the checkpoint folder.
+
+    Every later step (summary, quarantine, join) reads this compressed,
+    columnar copy instead of running the regular expressions over the text
+    again. Only malformed lines keep their text, which is all the quarantine
+    needs, so the copy is mostly small typed columns.
+    """
+    parsed = parse_typed_lines(lines)
+    slim = parsed.withColumn("line", F.when(F.col("kind").isNull(), F.col("line")))
+    return materialize(slim, "left-parsed")
+
+
 @dataclass(frozen=True)
 class LeftJoinRun:
     """What a run of the left join job wrote and counted."""
@@ -203,7 +221,7 @@ def run_left_join_job(
     check_on_malformed(on_malformed)
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
-    parsed = parse_typed_lines(lines)
+    parsed = materialize_parsed(lines)
     summary = key_summary(parsed).checkpoint(eager=True)
     counts = line_counts(summary).first().asDict()
     if on_malformed == "fail" and counts["n_malformed"]:
