@@ -169,8 +169,12 @@ def enrich(parsed: DataFrame, dimension: DataFrame, limit: int = DEFAULT_BROADCA
 
 
 def left_join_detail(lines: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """The rows the left join job writes, as a typed DataFrame (malformed lines left out)."""
-    parsed = parse_typed_lines(lines)
+    """The rows the left join job writes, as a typed DataFrame (malformed lines left out).
+
+    The lines are parsed once (:func:`materialize_parsed`), since both the
+    dimension and the orders are read from them.
+    """
+    parsed = materialize_parsed(lines)
     return enrich(parsed, product_dimension(key_summary(parsed)), limit)
 
 
