@@ -48,7 +48,7 @@ from linejoin.operators.parsing import (
 )
 from linejoin.operators.routing import route_by_field_count
 from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND, SENTINEL_ID
-from linejoin.session import fresh_dir, materialize, path_exists
+from linejoin.session import fresh_dir, materialize_at, path_exists, remove_scratch
 from linejoin.sinks.text import space_delimited_line, write_space_delimited
 from linejoin.sources.lines import read_line_tables, read_space_delimited, with_provenance
 
@@ -192,9 +192,13 @@ def materialize_parsed(lines: DataFrame) -> DataFrame:
     again. Only malformed lines keep their text, which is all the quarantine
     needs, so the copy is mostly small typed columns.
     """
+    return _materialize_parsed(lines)[0]
+
+
+def _materialize_parsed(lines: DataFrame) -> tuple[DataFrame, str]:
     parsed = parse_typed_lines(lines)
     slim = parsed.withColumn("line", F.when(F.col("kind").isNull(), F.col("line")))
-    return materialize(slim, "left-parsed")
+    return materialize_at(slim, "left-parsed")
 
 
 @dataclass(frozen=True)
@@ -225,18 +229,22 @@ def run_left_join_job(
     check_on_malformed(on_malformed)
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
-    parsed = materialize_parsed(lines)
-    summary = key_summary(parsed).checkpoint(eager=True)
-    counts = line_counts(summary).first().asDict()
-    if on_malformed == "fail" and counts["n_malformed"]:
-        raise MalformedInputError(f"{counts['n_malformed']} malformed input lines")
-    if quarantine_path is not None:
-        bad = malformed_typed_lines(parsed)
-        if not counts["n_malformed"]:
-            bad = spark.createDataFrame([], bad.schema)
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    detail = enrich(parsed, product_dimension(summary), broadcast_limit)
-    write_space_delimited(detail, output_path, DETAIL_COLUMNS, detail_order(), "NULL", single_file)
+    parsed, parsed_path = _materialize_parsed(lines)
+    try:
+        summary = key_summary(parsed).checkpoint(eager=True)
+        counts = line_counts(summary).first().asDict()
+        if on_malformed == "fail" and counts["n_malformed"]:
+            raise MalformedInputError(f"{counts['n_malformed']} malformed input lines")
+        if quarantine_path is not None:
+            bad = malformed_typed_lines(parsed)
+            if not counts["n_malformed"]:
+                bad = spark.createDataFrame([], bad.schema)
+            bad.write.mode("errorifexists").parquet(quarantine_path)
+        detail = enrich(parsed, product_dimension(summary), broadcast_limit)
+        write_space_delimited(detail, output_path, DETAIL_COLUMNS, detail_order(), "NULL", single_file)
+    finally:
+        # The parsed copy can be as large as the input; it is only needed during the run.
+        remove_scratch(spark, parsed_path)
     counts.update(written_match_counts(spark, output_path).first().asDict())
     counts["strict_fails"] = counts["n_malformed"] > 0
     return LeftJoinRun(output_path, quarantine_path, counts)

@@ -56,6 +56,25 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the copy is columnar and
     compressed, which matters when the data is as large as the input.
     """
+    return materialize_at(df, label)[0]
+
+
+def materialize_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """:func:`materialize`, also returning the new folder so its maker can remove it."""
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created under the checkpoint folder in this run.
+
+    Only paths made by :func:`fresh_dir` are accepted, so nothing a caller
+    named, or data that came in, can be removed.
+    """
+    base = checkpoint_dir(spark).rstrip("/")
+    if not path.startswith(f"{base}/linejoin-"):
+        raise ValueError(f"not a scratch folder of this session: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -245,3 +245,24 @@ def test_text_folder_lines_are_numbered_across_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert {(r["file_name"], r["line_no"]): r["line"] for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+def test_left_run_removes_its_parsed_copy(spark, scratch_dir):
+    from pathlib import Path
+
+    from linejoin.session import checkpoint_dir
+
+    base = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(base.glob("linejoin-left-parsed-*"))
+    run_left(spark, make_input(scratch_dir), os.path.join(scratch_dir, "out"))
+    with pytest.raises(MalformedInputError):
+        run_left(spark, make_input(scratch_dir, {"order.txt": [""]}, sub="in2"), os.path.join(scratch_dir, "out2"))
+    assert set(base.glob("linejoin-left-parsed-*")) == before
+
+
+def test_scratch_removal_refuses_other_paths(spark, scratch_dir):
+    from linejoin.session import remove_scratch
+
+    with pytest.raises(ValueError):
+        remove_scratch(spark, scratch_dir)
+    assert os.path.isdir(scratch_dir)
