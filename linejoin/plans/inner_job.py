@@ -51,7 +51,7 @@ def inner_pairs(fields: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> Data
     return inner_join(orders, products, "pid", select=DETAIL_COLUMNS, limit=limit)
 
 
-def inner_line(pairs: DataFrame) -> Column:
+def inner_line() -> Column:
     """The written form of a pair: id, a tab, the other fields space-joined, as text."""
     return key_tab_line("id", [c for c in DETAIL_COLUMNS if c != "id"])
 
@@ -63,7 +63,7 @@ def output_order() -> list[Column]:
 
 def inner_join_lines(pairs: DataFrame) -> DataFrame:
     """Output lines of the job with their 1-based position in the written order."""
-    lined = pairs.select("pid", inner_line(pairs).alias("line"))
+    lined = pairs.select("pid", inner_line().alias("line"))
     return with_global_position(lined, output_order()).select("pos", "line")
 
 
@@ -151,7 +151,7 @@ def run_inner_join_job(
     if on_malformed == "fail" and n_malformed:
         raise MalformedInputError(f"{n_malformed} routed lines have too few fields")
     pairs = inner_pairs(fields, broadcast_limit)
-    out = total_sort(pairs.select("pid", inner_line(pairs).alias("line")), output_order()).select(
+    out = total_sort(pairs.select("pid", inner_line().alias("line")), output_order()).select(
         F.col("line").alias("value")
     )
     if single_file:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linejoin.functions.text import file_name, file_stem, int32_or_null, space_fields, whitespace_tokens
+from linejoin.functions.text import file_name, file_stem, int32_or_null, is_int32, space_fields, whitespace_tokens
 from linejoin.operators.grouping import orders_and_products, tagged_union
 from linejoin.operators.joins import one_row_per_key
 from linejoin.operators.ordering import secondary_sort, sort_by_text_key
@@ -25,12 +25,16 @@ def test_tokens_fields_and_ints(spark):
         "s string",
     )
     rows = df.select(
-        whitespace_tokens("s").alias("tok"), space_fields("s").alias("f"), int32_or_null("s").alias("v")
+        whitespace_tokens("s").alias("tok"),
+        space_fields("s").alias("f"),
+        int32_or_null("s").alias("v"),
+        is_int32("s").alias("ok"),
     ).collect()
     assert rows[0]["tok"] == ["a", "b", "c"] and rows[0]["f"] == ["a", "", "b\tc"]
     assert rows[1]["tok"] == [] and rows[2]["f"] == []
     assert rows[3]["tok"] == ["x\x0by"], "a vertical tab is not a token separator"
     assert [r["v"] for r in rows[4:]] == [7, 0, None, None, None]
+    assert [r["ok"] for r in rows[4:]] == [True, True, False, False, False]
 
 
 def test_file_name_and_stem(spark):
