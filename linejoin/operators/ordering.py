@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linejoin.schemas import PRODUCT_KIND
-from linejoin.session import materialize
+from linejoin.session import materialize, positionally_stable
 
 # Bits of monotonically_increasing_id that hold the row's index within its partition.
 _ROW_BITS = 33
@@ -29,10 +29,13 @@ TIE = "_tie"
 def total_sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` sorted by ``order``, with copies of one row spread over partitions.
 
-    The extra last key is the row's position in its input partition; it is
-    taken before any shuffle, where the input order is that of the scan.
+    The extra last key is the row's position in its input partition. It is
+    taken where that position is reproducible (see
+    :func:`linejoin.session.positionally_stable`), so a re-run task sends
+    every row to the same partition as before.
     """
-    return df.withColumn(TIE, F.monotonically_increasing_id()).orderBy(*order, F.col(TIE)).drop(TIE)
+    stable = positionally_stable(df, "sort-input")
+    return stable.withColumn(TIE, F.monotonically_increasing_id()).orderBy(*order, F.col(TIE)).drop(TIE)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:

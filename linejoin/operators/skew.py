@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linejoin.operators.joins import checked_broadcast
+from linejoin.session import positionally_stable
 
 # Rows of one key that one task is asked to handle before the key is split.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -60,11 +61,11 @@ def salt_facts(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Add ``_bucket``: a hash bucket for rows of hot keys, 0 for the rest.
 
     The bucket hashes the row's values and its position within its input
-    partition, so copies of one row are spread too. Salt facts straight after
-    a scan: the position is then the same on a re-run, and where it is not,
-    Spark re-runs the dependent stages of a non-deterministic shuffle whole.
+    partition, so copies of one row are spread too. Positions are taken where
+    they are reproducible (see :func:`linejoin.session.positionally_stable`),
+    so a re-run task gives every row the same bucket again.
     """
-    spread = _with_buckets(df, key, hot)
+    spread = _with_buckets(positionally_stable(df, "salt-input"), key, hot)
     bucket = F.when(
         F.col(_N_BUCKETS).isNotNull(), F.pmod(_row_hash(df), F.col(_N_BUCKETS).cast("long"))
     ).otherwise(F.lit(0))

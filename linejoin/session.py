@@ -7,6 +7,7 @@ setting; whoever builds the session decides where it points.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -78,3 +79,24 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+_SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
+
+
+def has_shuffle(df: DataFrame) -> bool:
+    """Whether computing ``df`` reads shuffled data (a broadcast does not count)."""
+    return bool(_SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()))
+
+
+def positionally_stable(df: DataFrame, label: str) -> DataFrame:
+    """``df`` in a form whose row order within each partition is the same on every run.
+
+    Row positions (as from ``monotonically_increasing_id``) are only
+    reproducible when a re-run task reads its rows in the same order, which
+    holds for file scans and broadcast joins but not after a shuffle, whose
+    blocks arrive in any order. A lost executor would then re-create rows
+    with other positions. Such input is written once under the checkpoint
+    folder, and positions are taken over that copy.
+    """
+    return materialize(df, label) if has_shuffle(df) else df

@@ -59,3 +59,15 @@ def test_total_sort_spreads_copies_of_one_row(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len({r["part"] for r in rows if r["k"] == 7 and r["v"] == "same"}) > 1
     assert [(r["k"], r["v"]) for r in rows] == sorted((r["k"], r["v"]) for r in rows)
+
+
+def test_positions_after_a_shuffle_are_taken_over_a_written_copy(spark):
+    from linejoin.session import has_shuffle, positionally_stable
+
+    scanned = spark.range(0, 100)
+    shuffled = scanned.repartition(5, "id")
+    assert not has_shuffle(scanned) and has_shuffle(shuffled)
+    assert positionally_stable(scanned, "t") is scanned
+    stable = positionally_stable(shuffled, "t")
+    assert not has_shuffle(stable)
+    assert sorted(r["id"] for r in stable.collect()) == list(range(100))
