@@ -190,6 +190,21 @@ def inner_join_job_by_file_name(spark: SparkSession, tables_dir: str) -> DataFra
     return _run(spark, tables_dir, "file_name")
 
 
+def inner_join_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the inner join job and read back the malformed lines it quarantined.
+
+    The rows must equal :func:`inner_line_validation`.
+    """
+    run = run_inner_join_job(
+        spark,
+        _job_lines(spark, tables_dir),
+        fresh_dir(spark, "inner-detail"),
+        fresh_dir(spark, "inner-quarantine"),
+        on_malformed="drop",
+    )
+    return spark.read.parquet(run.quarantine_path)
+
+
 def inner_join_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact lines the inner join job writes, with their global position."""
     return inner_join_lines(inner_pairs(split_text_fields(_job_lines(spark, tables_dir))))

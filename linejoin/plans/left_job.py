@@ -286,6 +286,23 @@ def left_join_job(
     return read_space_delimited(spark, output_path, DETAIL_TEXT_COLUMNS, null_token="NULL")
 
 
+def left_join_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Run the left join job and read back the malformed lines it quarantined.
+
+    This checks the quarantine as written, not a recomputation: the rows must
+    equal :func:`left_line_validation`.
+    """
+    output_path = output_path or fresh_dir(spark, "left-detail")
+    quarantine_path = quarantine_path or fresh_dir(spark, "left-quarantine")
+    run = run_left_join_job(spark, _job_lines(spark, tables_dir), output_path, quarantine_path, on_malformed="drop")
+    return spark.read.parquet(run.quarantine_path)
+
+
 def left_join_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact lines the left join job writes, with their global position."""
     return left_join_lines(left_join_detail(_job_lines(spark, tables_dir)))
