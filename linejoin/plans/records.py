@@ -26,6 +26,7 @@ from linejoin.operators.profiling import (
 from linejoin.schemas import DETAIL_COLUMNS, KEEP_ORDER, PRODUCT_COLUMNS, SENTINEL_ID, TAGGED_COLUMNS
 from linejoin.session import fresh_dir
 from linejoin.sinks.text import write_key_sharded
+from linejoin.sources.lines import read_key_sharded_text
 from linejoin.sources.records import read_orders, read_products
 
 # Shards of the key-sharded export.
@@ -118,6 +119,19 @@ def sharded_export(spark: SparkSession, tables_dir: str, output_path: str | None
     return spark.read.parquet(path).select(*DETAIL_COLUMNS, F.col("shard").cast("int").alias("shard"))
 
 
+def sharded_text_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the left lookup as ``pid mod 4`` text shards and read the lines back.
+
+    Each line is ``pid id order_date name price num`` with ``NULL`` for a
+    missing value, sorted within its shard by pid, then the other columns.
+    The lines come back as written, with their shard and 1-based position
+    within the shard, so both the text and its order are checked.
+    """
+    path = output_path or fresh_dir(spark, "text-shards")
+    write_key_sharded(left_lookup(spark, tables_dir), "pid", SHARDS, path, fmt="text")
+    return read_key_sharded_text(spark, path)
+
+
 def join_fanout_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pid on both sides: order rows, product rows and inner-join pairs."""
     return fanout(_orders(spark, tables_dir), _products(spark, tables_dir), "pid")

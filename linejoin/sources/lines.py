@@ -124,6 +124,39 @@ def read_space_delimited(
     return spark.read.format("text").load(path).select(*out)
 
 
+# The folder name Spark gives the shard of rows whose shard value is null.
+NULL_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_key_sharded_text(spark: SparkSession, path: str, shard_column: str = "shard") -> DataFrame:
+    """Read a key-sharded text export back as ``shard``, ``pos`` and ``line``.
+
+    ``pos`` is the line's 1-based place within its shard: the lines of the
+    shard's earlier part files, in name order, plus its number within its
+    own file. The per-file line counts form a table with one row per file,
+    which is measured and broadcast, so the lines themselves are never
+    shuffled.
+    """
+    from pyspark.sql import Window
+
+    from linejoin.operators.joins import checked_broadcast
+
+    lines = scan_text_dir(spark, path, recursive=True, line_numbers=True)
+    folder = F.regexp_extract("file_path", rf"/{shard_column}=([^/]*)/[^/]*$", 1)
+    shard = F.when(folder != F.lit(NULL_PARTITION_NAME), folder).try_cast("int")
+    files = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n")).select(
+        "file_path", shard.alias(shard_column), "_n", file_name("file_path").alias("_name")
+    )
+    earlier = Window.partitionBy(shard_column).orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(
+        "file_path", shard_column, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    placed = lines.join(checked_broadcast(offsets), "file_path")
+    return placed.select(
+        shard_column, (F.col("_before") + F.col("line_no")).cast("long").alias("pos"), "line"
+    )
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

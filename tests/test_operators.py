@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from linejoin.operators.ordering import secondary_sort, sort_by_text_key
 from linejoin.operators.parsing import MalformedInputError, ingest_delimited, parse_typed_lines
 from linejoin.operators.routing import drop_empty_lines, route_by_field_count, route_by_path
 from linejoin.schemas import LINE_SCHEMA
-from linejoin.sinks.text import key_tab_line, space_delimited_line
+from linejoin.sinks.text import key_tab_line, space_delimited_line, write_key_sharded
+from linejoin.sources.lines import read_key_sharded_text
 
 
 def lines(spark, texts, path="/landing/x/order-1.txt"):
@@ -108,3 +111,43 @@ def test_text_lines_render_nulls(spark):
     row = df.select(space_delimited_line(cols).alias("a"), key_tab_line("id", cols[1:]).alias("b")).first()
     assert row["a"] == "104 d 5 NULL NULL 4"
     assert row["b"] == "104\td 5 NULL NULL 4"
+
+
+def test_sharded_text_round_trip_over_many_files(spark, scratch_dir):
+    # Odd rows on purpose: null keys, negative keys, repeated rows, a name with a space, an empty name.
+    rows = [(k % 7 - 3 if k % 11 else None, k % 5, f"n {k % 3}" if k % 4 else "", k % 2) for k in range(400)]
+    rows += [(2, 1, "same", 0)] * 30
+    df = spark.createDataFrame(rows, "pid int, id int, name string, num int")
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.maxPartitionBytes": "256",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        path = f"{scratch_dir}/shards"
+        write_key_sharded(df, "pid", 3, path, fmt="text")
+        got = [tuple(r) for r in read_key_sharded_text(spark, path).collect()]
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+    assert max(len(glob.glob(d + "/part-*")) for d in glob.glob(path + "/shard=*")) > 1
+
+    def key(row):
+        return tuple((False, 0) if v is None else (True, v) for v in row)
+
+    def text(v):
+        return "NULL" if v is None else str(v)
+
+    expected = []
+    for shard in {None if r[0] is None else r[0] % 3 for r in rows}:
+        members = sorted((r for r in rows if (None if r[0] is None else r[0] % 3) == shard), key=key)
+        expected += [(shard, i + 1, " ".join(text(v) for v in r)) for i, r in enumerate(members)]
+    assert sorted(got, key=key) == sorted(expected, key=key)
