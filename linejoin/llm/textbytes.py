@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
@@ -125,6 +125,12 @@ class Pieces:
         every = np.arange(len(self))
         return self.hash_runs(every, every)
 
+    def prefixes(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes of the pieces longer than ``n_bytes``, and hashes of their first ``n_bytes``."""
+        long = np.flatnonzero(self._end - self._start > n_bytes)
+        start = self._start[long]
+        return long, mix((self._sums[start + n_bytes] - self._sums[start]) * self._inverse[start])
+
     def windows(self, length: int) -> np.ndarray:
         """Indexes of the pieces at which a window of ``length`` pieces of one text starts."""
         if len(self) < length:
@@ -132,6 +138,26 @@ class Pieces:
         return np.flatnonzero(self.row[: len(self) - length + 1] == self.row[length - 1 :])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end."""
+    power, inverse = _powers_up_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def count_per_text(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many true entries of a mask over a slice's bytes each of its texts holds."""
+    sums = np.zeros(len(found) + 1, dtype=np.int64)
+    np.cumsum(found, out=sums[1:])
+    return np.diff(sums[offsets])
+
+
+def keyed(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that differ from text to text, to count within each text with one sort."""
+    return mix(hashes ^ ((row.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE)))
+
+
 def map_text(
     docs: DataFrame,
     compute: Callable[[pa.Array], list[pa.Array]],
@@ -144,7 +170,7 @@ def map_text(
     ``made`` names and types the new columns (``"n_words long, score double"``).
     A carried column of the same name gives way to the new one.
     """
-    new = _parse_datatype_string(made)
+    new = StructType.fromDDL(made)
     carried = [c for c in carry if c.lower() not in {f.name.lower() for f in new}]
     schema = StructType([docs.schema[c] for c in carried] + list(new))
     types = [_arrow_types[f.dataType.simpleString()] for f in new]
