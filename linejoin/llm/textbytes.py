@@ -85,10 +85,13 @@ class Pieces:
 
     ``starts`` and ``ends`` are byte positions, ``row`` the text each piece is
     in, ``first_of_row`` the index of each text's first piece (one more entry
-    closes the last). With ``fold_case``, A-Z hash like a-z.
+    closes the last). With ``fold_case``, A-Z hash like a-z. ``breaks``, a mask
+    over the bytes, marks places where a piece starts without a separator.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold_case: bool = False):
+    def __init__(
+        self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold_case: bool = False, breaks: np.ndarray | None = None
+    ):
         inside = ~separators[data]
         before = np.empty_like(inside)
         before[:1] = False
@@ -99,6 +102,9 @@ class Pieces:
         after[-1:] = False
         after[:-1] = inside[1:]
         after[row_starts[1:] - 1] = False
+        if breaks is not None:
+            before[breaks] = False
+            after[np.flatnonzero(breaks) - 1] = False
         self.starts = np.flatnonzero(inside & ~before)
         self.ends = np.flatnonzero(inside & ~after) + 1
         self.first_of_row = np.searchsorted(self.starts, offsets)
