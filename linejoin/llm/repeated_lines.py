@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linejoin.llm.key_filter import rows_with_keys
 from linejoin.llm.textbytes import NEW_LINE, WHITE_SPACE, Pieces, byte_set, span_hashes, text_slices
 from linejoin.session import materialize
 
@@ -82,7 +83,7 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     made = ("n_removed_chunks", "n_removed_bytes", "version", "cuts")
     docs = docs.drop(*made).withColumn("version", F.xxhash64("text"))
-    chunks = materialize(find_chunks(docs.where("doc_id is not null"), min_words).distinct(), "chunks")
+    chunks = materialize(find_chunks(docs.where("doc_id is not null"), min_words), "chunks")
     place = F.struct(*_PLACE)
     repeated = (
         chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
@@ -90,7 +91,7 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     wanted = repeated.select(*[F.col(f"first.{c}").alias(c) for c in _PLACE], "length", "hash")
     kept = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash")).alias("spans"))
     bodies = (
-        docs.select("doc_id", "version", "text")
+        rows_with_keys(docs.select("doc_id", "version", "text"), kept, "doc_id")
         .join(kept, ["doc_id", "version"])
         .dropDuplicates(["doc_id", "version"])
         .select(F.explode("spans").alias("span"), F.encode("text", "UTF-8").alias("bytes"))
@@ -98,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     )
     later = (
         chunks.join(repeated, ["hash", "length"]).where(place != F.col("first")).join(bodies, ["hash", "length"])
-        .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "body")).alias("cuts"))
+        .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "body")).alias("cuts"))
     )
     marked = docs.join(later, ["doc_id", "version"], "left").withColumn("cuts", F.array_sort(F.expr(_CUTS_THAT_MATCH)))
     return marked.select(
