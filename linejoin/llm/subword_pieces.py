@@ -6,7 +6,7 @@ over a border, so a chunk first yields a matrix: the best sum for every number
 of characters that the chunk before has taken from it, and every number it
 takes from the next. In max-plus algebra such matrices multiply associatively,
 which gives the best state at every border; each chunk is then traced back on
-its own. No piece crosses from the end of a word into the next space, so all
+its own. No piece goes on from the end of a word into the next space, so all
 paths meet there and each distinct word is searched once.
 """
 
@@ -17,19 +17,23 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linejoin.llm.textbytes import map_text
 from linejoin.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 _SPACE = "▁"
-_UNKNOWN = -1e10
+#: Score of a character without a piece, far below any sum of real pieces.
+_UNKNOWN = -1e12
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+_WORD_END = re.compile(f"[^{_SPACE}](?={_SPACE})")
+_ROWS = 256
 
 
 def piece_model_path() -> str:
@@ -38,7 +42,7 @@ def piece_model_path() -> str:
 
 
 class PieceVocabulary(dict):
-    """Pieces with their scores; as a dict, the ids of words met so far."""
+    """Pieces with their scores; as a dict, the ids of the words met so far."""
 
     def __init__(self, path: str, max_known: int = 200_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -47,7 +51,7 @@ class PieceVocabulary(dict):
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
         self.longest = max(map(len, self.scores))
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes_of = [model.id_to_piece(i).replace(_SPACE, " ").encode() for i in every]
+        self.bytes_of = [b"" if model.is_control(i) else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
         self._max_known = max_known
@@ -55,59 +59,184 @@ class PieceVocabulary(dict):
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= self._max_known:
             self.clear()
-        best, back = self.search(word, len(word), np.zeros(1))
-        self[word] = found = self.trace(word, len(word), 0, back[:, 0])
+        _, back = self.search(word, len(word), 1)
+        self[word] = found = self._trace(word, back[:, 0])
         return found
 
-    def search(self, text: str, end: int, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, text: str, end: int, n_states: int) -> tuple[np.ndarray, np.ndarray]:
         """Best sums up to each character and the starts of the last pieces, one column per start state.
 
-        ``start`` holds a diagonal entry per number of leading characters that
-        are already taken. Pieces start before ``end`` and may reach beyond
-        it. Of equal sums the longest last piece wins.
+        In state s, the first s characters are already taken. Pieces start
+        before ``end`` and may reach beyond it. Of equal sums the longest last
+        piece wins.
         """
-        n, lanes = min(len(text), end + self.longest - 1), len(start)
-        best = np.full((n + 1, lanes), -np.inf)
-        back = np.full((n + 1, lanes), -1)
-        for state in range(min(lanes, n + 1)):
-            best[state, state] = start[state]
+        n = min(len(text), end + self.longest - 1)
+        best = np.full((n + 1, n_states), -np.inf)
+        back = np.full((n + 1, n_states), -1)
+        states = np.arange(min(n_states, n + 1))
+        best[states, states] = 0
         for at in range(min(end, n)):
-            here = best[at]
-            if here.max() == -np.inf:
-                continue
             for stop in range(at + 1, min(at + self.longest, n) + 1):
                 known = self.scores.get(text[at:stop])
-                if known is None and stop > at + 1:
-                    continue
-                total = here + (known[0] if known else _UNKNOWN)
-                better = total > best[stop]
-                best[stop][better] = total[better]
-                back[stop][better] = at
+                if known or stop == at + 1:
+                    total = best[at] + (known[0] if known else _UNKNOWN)
+                    better = total > best[stop]
+                    best[stop][better] = total[better]
+                    back[stop][better] = at
         return best, back
 
-    def trace(self, text: str, stop: int, start: int, back: np.ndarray) -> list[int]:
-        """Ids of the pieces from ``start`` to ``stop``; characters without a piece become their bytes."""
+    def _trace(self, text: str, back: np.ndarray) -> list[int]:
+        """Ids of the pieces of the best path; characters without a piece become their bytes."""
         found: list[int] = []
-        while stop > start:
-            at = int(back[stop])
-            piece = text[at:stop]
+        stop = len(text)
+        while stop > 0:
+            piece = text[int(back[stop]) : stop]
             found += [self.scores[piece][1]] if piece in self.scores else [self.byte_ids[b] for b in reversed(piece.encode())]
-            stop = at
+            stop = int(back[stop])
         return found[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        return [i for word in _WORD.findall(text) for i in self[word]]
+    def encode(self, escaped: str) -> list[int]:
+        """Ids of a text, or of the part of one between two places where pieces meet."""
+        return [i for word in _WORD.findall(escaped) for i in self[word]]
 
-    def word_sum(self, ids: list[int]) -> float:
-        """The score of whole words, from their ids."""
-        return float(sum(self._id_scores.get(i, 0.0) for i in ids))
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 
-    @property
-    def _id_scores(self) -> dict[int, float]:
-        return _scores_by_id(self)
+    def transfer(self, text: str, end: int) -> np.ndarray:
+        """Best sums over the first ``end`` characters of ``text``, from each state at their start to each at their end.
 
-
-def _scores_by_id(vocabulary: PieceVocabulary) -> dict[int, float]:
-    if not hasattr(vocabulary, "by_id"):
-        vocabulary.by_id = {i: score for score, i in vocabulary.scores.values()}
-    return vocabulary.by_id
+        All paths meet at the ends of words, so only the first and the last
+        part are searched; what lies between adds the same to every path and
+        is left out.
+        """
+        n = self.longest
+        meetings = [m.end() for m in _WORD_END.finditer(text, 0, end + 1)]
+        if meetings:
+            into = self.search(text[: meetings[0]], meetings[0], n)[0][-1][:, None]
+            text, end = text[meetings[-1] :], end - meetings[-1]
+        else:
+            into = np.zeros((1, 1))
+        out = self.search(text, end, 1 if meetings else n)[0][end : end + n].T
+        return into + np.pad(out, ((0, 0), (0, n - out.shape[1])), constant_values=-np.inf)
+
+
+@lru_cache(maxsize=1)
+def piece_vocabulary(path: str) -> PieceVocabulary:
+    """The vocabulary of this Python process; it keeps the words it knows from task to task."""
+    return PieceVocabulary(path)
+
+
+def escape(text: str | None) -> str:
+    """``text`` as the vocabulary spells it: a visible mark for each space, and one before the first word."""
+    return _SPACE + text.replace(" ", _SPACE) if text else ""
+
+
+def _then(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Max-plus products of two rows of matrices."""
+    return np.stack([(a[:, i, :, None] + b).max(axis=1) for i in range(a.shape[1])], axis=1)
+
+
+def border_states(matrices: np.ndarray) -> np.ndarray:
+    """The state at the start of each chunk and at the end of the last, on one best path through all chunks."""
+    up_to, step = matrices.copy(), 1
+    while step < len(matrices):
+        up_to[step:] = _then(up_to[:-step], up_to[step:])
+        step *= 2
+    states = np.zeros(len(matrices) + 1, dtype=np.int64)
+    for k in range(len(matrices) - 1, 0, -1):
+        states[k] = np.argmax(up_to[k - 1][0] + matrices[k][:, states[k + 1]])
+    return states
+
+
+def _lists(found: list[list[int]]) -> pa.Array:
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+def encode_pieces(docs: DataFrame, model_path: str, carry: list[str], text: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``carry`` columns with ``ids``, the piece ids of every whole text.
+
+    Null and empty texts have no ids; repeated rows have the same. Where two
+    ways to cut a text have the same sum, one of them is taken. A carried
+    column named ``ids`` gives way.
+    """
+    carry = [c for c in carry if c.lower() != "ids"]
+    key = F.when(F.length(docs[text]) >= chunk_chars, F.sha2(docs[text], 256))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in carry]).alias("row"), docs[text].alias("text"), key.alias("key"))
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        vocabulary = piece_vocabulary(model_path)
+        parts = [column.slice(k, _ROWS).to_pylist() for k in range(0, len(column), _ROWS)]
+        return [pa.concat_arrays([_lists([]), *[_lists([vocabulary.encode(escape(t)) for t in part]) for part in parts]])]
+
+    short = map_text(rows.where("key is null"), compute, "ids array<int>", ["row"])
+    giant = rows.where("key is not null")
+    both = short.union(giant.select("row", "key").join(_encode_giants(giant.select("key", "text"), model_path, chunk_chars), "key").select("row", "ids"))
+    return both.select(*[F.col(f"row.`{c}`") for c in carry], "ids")
+
+
+def _encode_giants(texts: DataFrame, model_path: str, chunk_chars: int) -> DataFrame:
+    """``key`` and ``ids`` of each distinct text, with its chunks spread over all tasks."""
+
+    def cut(batches):
+        reach = piece_vocabulary(model_path).longest - 1
+        for batch in batches:
+            for key, text in zip(*(batch.column(i) for i in range(2)), strict=True):
+                whole = escape(text.as_py())
+                at = range(0, len(whole), chunk_chars)
+                chunks = [whole[k : k + chunk_chars + reach] for k in at]
+                yield pa.RecordBatch.from_pydict({"key": [key.as_py()] * len(at), "part": pa.array(range(len(at)), pa.int32()), "chunk": chunks})
+
+    def transfer(batches):
+        vocabulary = piece_vocabulary(model_path)
+        for batch in batches:
+            found = [vocabulary.transfer(c, min(len(c), chunk_chars)).ravel() for c in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.float64()))], ["key", "part", "matrix"])
+
+    def combine(chunks: pd.DataFrame) -> pd.DataFrame:
+        chunks = chunks.sort_values("part")
+        flat = np.stack(chunks["matrix"].to_list())
+        size = int(np.sqrt(flat.shape[1]))
+        states = border_states(flat.reshape(-1, size, size))
+        return pd.DataFrame({"key": chunks["key"], "part": chunks["part"], "taken": states[:-1], "takes": states[1:]})
+
+    def trace(batches):
+        vocabulary = piece_vocabulary(model_path)
+        for batch in batches:
+            chunks, taken, takes = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            found = [vocabulary.encode(c[a : min(len(c), chunk_chars) + b]) for c, a, b in zip(chunks, taken, takes, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(found)], ["key", "part", "ids"])
+
+    chunks = materialize(texts.mapInArrow(cut, "key string, part int, chunk string").dropDuplicates(["key", "part"]), "chunks")
+    matrices = chunks.mapInArrow(transfer, "key string, part int, matrix array<double>")
+    states = matrices.groupBy("key").applyInPandas(combine, "key string, part int, taken long, takes long")
+    traced = chunks.join(states, ["key", "part"]).select("key", "part", "chunk", "taken", "takes").mapInArrow(trace, "key string, part int, ids array<int>")
+    parts = F.array_sort(F.collect_list(F.struct("part", "ids")))
+    return traced.groupBy("key").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+
+
+def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` with ``text``, put together again from its ``ids``.
+
+    Every text comes back exactly, but for the vocabulary's own mark for a
+    space, which comes back as a space. Null ids and no ids give an empty text.
+    """
+    names = [c for c in encoded.columns if c.lower() != "text"]
+
+    def run(batches):
+        vocabulary = piece_vocabulary(model_path)
+        for batch in batches:
+            ids = batch.column(1)
+            for k in range(0, len(batch), _ROWS):
+                texts = [vocabulary.decode(x or []) for x in ids.slice(k, _ROWS).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, _ROWS), pa.array(texts, pa.string())], ["row", "text"])
+
+    rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), "ids")
+    schema = rows.select("row").schema.add("text", "string")
+    return rows.mapInArrow(run, schema).select("row.*", "text")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The piece ids of every document, and its text put together from them."""
+    path = piece_model_path()
+    encoded = encode_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, ["doc_id"])
+    return decode_pieces(encoded.withColumn("n_pieces", F.size("ids").cast("long")), path)

@@ -193,5 +193,5 @@ def map_text(
 
 _arrow_types = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-    "string": pa.string(), "binary": pa.binary(),
+    "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
 }
