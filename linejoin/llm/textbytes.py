@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _END_OF_PIECE = np.uint64(0xD6E8FEB86659FD93)
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -64,11 +64,12 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The column's texts in slices of about 2 MB: first row, byte offsets, bytes. Null is empty."""
+    """The column's texts in slices of about 1 MB: first row, byte offsets, bytes. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
     n = len(column)
     if n == 0:
         return
+    pa.default_memory_pool().release_unused()  # else each worker keeps the room of its largest batches
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, dtype=np.int64)[column.offset : column.offset + n + 1]
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, np.uint8)

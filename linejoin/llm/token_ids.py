@@ -43,7 +43,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Pieces:
 class WordEncoder:
     """Encodes slices of texts; keeps the ids of words seen before, up to ``max_known`` of them."""
 
-    def __init__(self, path: str, max_known: int = 1_500_000):
+    def __init__(self, path: str, max_known: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._mark_id = self._tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
         self._max_known = max_known
