@@ -50,6 +50,8 @@ class PieceVocabulary(dict):
         plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
         self.longest = max(map(len, self.scores))
+        #: Also every beginning of a piece, so that a search stops where no piece goes on.
+        self._begun = {p[:k]: None for p in self.scores for k in range(1, len(p))} | self.scores
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = [b"" if model.is_control(i) else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in every]
         for b, i in enumerate(self.byte_ids):
@@ -59,41 +61,47 @@ class PieceVocabulary(dict):
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= self._max_known:
             self.clear()
-        _, back = self.search(word, len(word), 1)
-        self[word] = found = self._trace(word, back[:, 0])
+        self[word] = found = self._cut(word)
         return found
 
-    def search(self, text: str, end: int, n_states: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best sums up to each character and the starts of the last pieces, one column per start state.
+    def _cut(self, word: str) -> list[int]:
+        """Ids of a word's pieces; characters without a piece become their bytes. Of equal sums the longest last piece wins."""
+        n, scores, begun = len(word), self.scores, self._begun
+        best, back = [0.0] + [-np.inf] * n, [0] * (n + 1)
+        for at in range(n):
+            here = best[at]
+            if here + _UNKNOWN > best[at + 1] and word[at] not in scores:
+                best[at + 1], back[at + 1] = here + _UNKNOWN, at
+            for stop in range(at + 1, n + 1):
+                known = begun.get(word[at:stop], False)
+                if known:
+                    if here + known[0] > best[stop]:
+                        best[stop], back[stop] = here + known[0], at
+                elif known is False:
+                    break
+        found: list[int] = []
+        while n > 0:
+            piece = word[back[n] : n]
+            found += [scores[piece][1]] if piece in scores else [self.byte_ids[b] for b in reversed(piece.encode())]
+            n = back[n]
+        return found[::-1]
+
+    def search(self, text: str, end: int, n_states: int) -> np.ndarray:
+        """Best sums up to each character, one column per start state.
 
         In state s, the first s characters are already taken. Pieces start
-        before ``end`` and may reach beyond it. Of equal sums the longest last
-        piece wins.
+        before ``end`` and may reach beyond it.
         """
         n = min(len(text), end + self.longest - 1)
         best = np.full((n + 1, n_states), -np.inf)
-        back = np.full((n + 1, n_states), -1)
         states = np.arange(min(n_states, n + 1))
         best[states, states] = 0
         for at in range(min(end, n)):
             for stop in range(at + 1, min(at + self.longest, n) + 1):
                 known = self.scores.get(text[at:stop])
                 if known or stop == at + 1:
-                    total = best[at] + (known[0] if known else _UNKNOWN)
-                    better = total > best[stop]
-                    best[stop][better] = total[better]
-                    back[stop][better] = at
-        return best, back
-
-    def _trace(self, text: str, back: np.ndarray) -> list[int]:
-        """Ids of the pieces of the best path; characters without a piece become their bytes."""
-        found: list[int] = []
-        stop = len(text)
-        while stop > 0:
-            piece = text[int(back[stop]) : stop]
-            found += [self.scores[piece][1]] if piece in self.scores else [self.byte_ids[b] for b in reversed(piece.encode())]
-            stop = int(back[stop])
-        return found[::-1]
+                    np.maximum(best[stop], best[at] + (known[0] if known else _UNKNOWN), out=best[stop])
+        return best
 
     def encode(self, escaped: str) -> list[int]:
         """Ids of a text, or of the part of one between two places where pieces meet."""
@@ -112,11 +120,11 @@ class PieceVocabulary(dict):
         n = self.longest
         meetings = [m.end() for m in _WORD_END.finditer(text, 0, end + 1)]
         if meetings:
-            into = self.search(text[: meetings[0]], meetings[0], n)[0][-1][:, None]
+            into = self.search(text[: meetings[0]], meetings[0], n)[meetings[0]][:, None]
             text, end = text[meetings[-1] :], end - meetings[-1]
         else:
             into = np.zeros((1, 1))
-        out = self.search(text, end, 1 if meetings else n)[0][end : end + n].T
+        out = self.search(text, end, 1 if meetings else n)[end : end + n].T
         return into + np.pad(out, ((0, 0), (0, n - out.shape[1])), constant_values=-np.inf)
 
 
