@@ -8,14 +8,12 @@ shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linejoin.operators.joins import checked_broadcast, one_row_per_key
-from linejoin.session import checkpoint_dir
 
 
 def key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -79,57 +77,17 @@ def top_keys(df: DataFrame, key: str = "pid", k: int = 20) -> DataFrame:
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-partition frequent-item summary of at most ``capacity`` counters.
-
-    Each batch is counted exactly, added to the running counters, and when
-    more than ``capacity`` keys are held, the (capacity+1)-th largest count is
-    subtracted from all and non-positive counters are dropped. Every count is
-    then an underestimate by at most rows / (capacity + 1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            seen = batch[key].dropna().astype("int64").value_counts()
-            counters = counters.add(seen, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({key: counters.index.astype("int64"), "count": counters.values.astype("int64")})
-        out["rows"] = 0
-        yield pd.concat(
-            [out, pd.DataFrame({key: [None], "count": [0], "rows": [rows]})], ignore_index=True
-        ).astype({key: "Int64", "count": "int64", "rows": "int64"})
-
-    return summarize
-
-
-def approx_heavy_hitters(
-    df: DataFrame,
-    key: str = "pid",
-    fraction: float = 0.01,
-    error: float = 0.0005,
-) -> DataFrame:
+def approx_heavy_hitters(df: DataFrame, key: str = "pid", fraction: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Keys estimated to hold at least ``fraction`` of all rows, in one pass.
 
-    Every partition keeps a bounded summary of ``ceil(1 / error)`` counters
-    (Misra-Gries), so memory per task does not grow with the data and only the
-    summaries are shuffled. Estimates are underestimates by at most
-    ``error * N``: every key with at least ``(fraction + error) * N`` rows is
-    reported, none with fewer than ``fraction * N``. Null keys are never
-    reported but count in ``N``. The key must be an integer column.
+    Each task keeps a summary of at most ``tracked`` keys, so memory does not
+    grow with the data and only the summaries are shuffled. Null keys are
+    never reported but count as rows.
     """
-    capacity = math.ceil(1.0 / error)
-    schema = f"{key} long, count long, rows long"
-    checkpoint_dir(df.sparkSession)
-    # The summaries are tiny; writing them once keeps the data to a single pass.
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema).checkpoint(eager=True)
-    total = summaries.select(F.sum("rows")).scalar()
-    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("est_orders"))
-    return merged.where(F.col("est_orders") >= F.lit(fraction) * total).select(
-        F.col(key).cast("int").alias(key), F.col("est_orders").cast("long").alias("est_orders")
+    most = math.ceil(2 / fraction)
+    found = df.agg(
+        F.expr(f"approx_top_k(`{key}`, {most}, {tracked}) filter (where `{key}` is not null)").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return found.select("n", F.explode("top").alias("top")).where(F.col("top.count") >= fraction * F.col("n")).select(
+        F.col("top.item").alias(key), F.col("top.count").alias("est_orders")
     )

@@ -283,7 +283,7 @@ def left_join_job(
     output_path = output_path or fresh_dir(spark, "left-detail")
     quarantine_path = quarantine_path or fresh_dir(spark, "left-quarantine")
     run_left_join_job(spark, _job_lines(spark, tables_dir), output_path, quarantine_path, on_malformed="drop")
-    return read_space_delimited(spark, output_path, DETAIL_TEXT_COLUMNS, null_token="NULL")
+    return read_details(spark, output_path)
 
 
 def left_join_quarantine(
@@ -367,3 +367,13 @@ def file_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ("order_file_lines", "product_file_lines", "other_file_lines", "detail_file_lines")
     )
     return with_provenance(lines)
+
+
+def read_details(spark: SparkSession, path: str) -> DataFrame:
+    """The text output of a left join run as typed rows.
+
+    A matched price is always a number, so only a row whose price is missing
+    and whose name reads NULL had no product; the word stays elsewhere.
+    """
+    rows = read_space_delimited(spark, path, DETAIL_TEXT_COLUMNS, null_token=None)
+    return rows.withColumn("name", F.when(F.col("price").isNotNull() | (F.col("name") != "NULL"), F.col("name")))

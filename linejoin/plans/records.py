@@ -175,4 +175,4 @@ def hot_pid_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 
 def approx_hot_pids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pids estimated to hold at least 1 % of order rows, in one bounded-memory pass."""
-    return approx_heavy_hitters(_orders(spark, tables_dir), "pid", fraction=0.01, error=0.0005)
+    return approx_heavy_hitters(_orders(spark, tables_dir), "pid", fraction=0.01)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linejoin.functions.text import file_name, file_stem, int32_or_null
 from linejoin.schemas import LINE_SCHEMA
+from linejoin.session import materialize
 
 # The landed line tables that make up one input folder of the jobs.
 JOB_LINE_TABLES = ("order_file_lines", "product_file_lines", "other_file_lines")
@@ -31,10 +32,12 @@ def scan_text_dir(
 
     ``line_no`` is null unless ``line_numbers`` is set. Files are read in
     splits, so numbering needs the lines of every earlier split of the same
-    file: one extra pass counts lines per split (a pre-aggregated table with
-    one row per split, measured and broadcast), and a line's number is the
-    count before its split plus its place within the split. Nothing is
-    shuffled by file, so one huge file is still read by many tasks.
+    file. The text is read once, into a copy under the checkpoint folder that
+    keeps each line's split and place; a second reading could split the files
+    differently. From that copy come both the lines and their count per split
+    (one row per split, measured and broadcast). A line's number is the count
+    before its split plus its place within the split. Nothing is shuffled by
+    file, so one huge file is still read by many tasks.
     """
     reader = spark.read.format("text")
     if recursive:
@@ -63,7 +66,7 @@ def _number_lines(raw: DataFrame) -> DataFrame:
 
     from linejoin.operators.joins import checked_broadcast
 
-    seq = raw.withColumn("_seq", F.monotonically_increasing_id())
+    seq = materialize(raw.withColumn("_seq", F.monotonically_increasing_id()), "lines")
     splits = seq.groupBy("file_path", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
     )
@@ -132,8 +135,8 @@ def read_key_sharded_text(spark: SparkSession, path: str, shard_column: str = "s
     """Read a key-sharded text export back as ``shard``, ``pos`` and ``line``.
 
     ``pos`` is the line's 1-based place within its shard: the lines of the
-    shard's earlier part files, in name order, plus its number within its
-    own file. The per-file line counts form a table with one row per file,
+    shard's earlier part files, by the number in their names, plus its number
+    within its own file. The per-file line counts form a table with one row per file,
     which is measured and broadcast, so the lines themselves are never
     shuffled.
     """
@@ -146,8 +149,8 @@ def read_key_sharded_text(spark: SparkSession, path: str, shard_column: str = "s
     shard = F.when(folder != F.lit(NULL_PARTITION_NAME), folder).try_cast("int")
     files = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n")).select(
         "file_path", shard.alias(shard_column), "_n", file_name("file_path").alias("_name")
-    )
-    earlier = Window.partitionBy(shard_column).orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
+    ).withColumn("_part", F.regexp_extract("_name", r"^part-(\d+)", 1).try_cast("long"))
+    earlier = Window.partitionBy(shard_column).orderBy("_part", "_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(
         "file_path", shard_column, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )

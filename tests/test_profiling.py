@@ -20,7 +20,7 @@ def test_approx_heavy_hitters_meets_its_bounds(spark):
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "pid int").repartition(7)
     n = len(keys)
-    found = {r["pid"]: r["est_orders"] for r in approx_heavy_hitters(df, "pid", fraction=0.01, error=0.0005).collect()}
+    found = {r["pid"]: r["est_orders"] for r in approx_heavy_hitters(df, "pid", fraction=0.01).collect()}
     exact = {k: keys.count(k) for k in set(keys) if k is not None}
     for key, count in exact.items():
         if count >= 0.011 * n:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linejoin.operators.parsing import MalformedInputError
 from linejoin.plans.inner_job import run_inner_join_job
@@ -247,6 +248,32 @@ def test_text_folder_lines_are_numbered_across_splits(spark, scratch_dir):
     assert len(rows) == len(expected)
 
 
+def test_numbering_survives_other_splits_between_building_and_running(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "large")
+    os.makedirs(folder)
+    n = 800_000
+    with open(os.path.join(folder, "part-0.txt"), "w") as out:
+        out.writelines(f"{i} {'x' * 43}\n" for i in range(1, n + 1))
+    lines = scan_text_dir(spark, folder, line_numbers=True)
+    spark.conf.set("spark.sql.files.minPartitionNum", "64")
+    try:
+        right = lines.where(F.col("line_no") == F.split("line", " ")[0].cast("int")).count()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert right == n
+
+
+def test_the_word_null_in_a_date_or_a_priced_name_reads_back(spark, scratch_dir):
+    from linejoin.plans.left_job import read_details
+
+    folder = os.path.join(scratch_dir, "written")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w") as out:
+        out.write("5 NULL 7 NULL NULL 1\n6 20240101 8 NULL 25 2\n")
+    rows = sorted(tuple(r) for r in read_details(spark, folder).collect())
+    assert rows == [(5, "NULL", 7, None, None, 1), (6, "20240101", 8, "NULL", 25, 2)]
+
+
 def test_left_run_removes_its_parsed_copy(spark, scratch_dir):
     from pathlib import Path
 
