@@ -2,11 +2,12 @@
 
 Vectors lie in inverted lists, one per coarse centroid. What a list's centroid
 leaves over of a vector is stored as one code per subspace. A vector probes
-every list that can hold a partner: those whose cell its ball of near
-duplicates touches. There it is compared with the codes through a table of its
-own products with all codewords. The stored coding error of each vector bounds
-how far that estimate can be off, so no partner is missed; what passes is
-ranked again by the exact cosine.
+the lists most likely to hold a partner: of those whose cell its ball of near
+duplicates touches, the ones with the nearest border. There it is compared
+with the codes through a table of its own products with all codewords. The
+stored coding error of each vector bounds how far that estimate can be off, so
+no partner in a probed list is missed; what passes is ranked again by the
+exact cosine.
 
 Vectors travel in blocks of bounded size, and a comparison of two blocks gives
 back one row per vector and not one per link, so a large group of near copies
@@ -32,7 +33,9 @@ VECTORS_PER_LIST = 500
 MAX_LISTS = 4_096
 SUBSPACES = 8
 CODEWORDS = 256
-BLOCK = 1_024
+BLOCK = 256
+#: Lists that a vector probes, its own included.
+PROBES = 8
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,14 @@ class Index:
         return at, codes.astype(np.uint8), np.sqrt(left)
 
     def probes(self, unit: np.ndarray, at: np.ndarray, reach: float) -> np.ndarray:
-        """Mask (vectors x lists) of the cells within ``reach`` of each vector, by the planes between the centroids."""
+        """Mask (vectors x lists) of the ``PROBES`` nearest cells within ``reach``, by the planes between the centroids."""
         square = (self.centroids**2).sum(1)
         apart = np.sqrt(np.maximum(square[:, None] + square - 2 * self.centroids @ self.centroids.T, 1e-12))
         closeness = unit @ self.centroids.T - square / 2
         behind = closeness[np.arange(len(at)), at][:, None] - closeness
-        return behind <= reach * apart[at] + 1e-9
+        gap = behind / apart[at]
+        farthest = np.partition(gap, PROBES - 1, axis=1)[:, PROBES - 1 : PROBES] if gap.shape[1] > PROBES else np.inf
+        return gap <= np.minimum(farthest, reach + 1e-9)
 
     def estimate(self, unit: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Estimated products of vectors with the coded ones of list ``at``, from one table per vector."""
@@ -114,7 +119,7 @@ def _blocks(vectors: DataFrame, index: Index, dimensions: int, reach: float) ->
             node, copies = (batch.column(i).to_numpy() for i in (0, 1))
             flat = batch.column(2).flatten().to_numpy()
             unit = _unit(flat, dimensions)
-            plain = flat.astype(np.float64).reshape(-1, dimensions)
+            plain = flat.reshape(-1, dimensions)
             at, codes, errors = known.value.encode(unit)
             touched = known.value.probes(unit, at, reach)
             for cell in range(touched.shape[1]):
@@ -130,7 +135,7 @@ def _blocks(vectors: DataFrame, index: Index, dimensions: int, reach: float) ->
     return vectors.select("node", "copies", "embedding").mapInArrow(run, _BLOCK_COLUMNS)
 
 
-def _compare(blocks: DataFrame, index: Index, dimensions: int, cosine: float) -> DataFrame:
+def _compare(blocks: DataFrame, index: Index, dimensions: int, kind: type, cosine: float) -> DataFrame:
     """Per vector and comparison: the number of vectors linked to it, and the smallest node of its component there."""
     known = blocks.sparkSession.sparkContext.broadcast(index)
     entries, probing = blocks.where("not probing"), blocks.where("probing")
@@ -141,7 +146,7 @@ def _compare(blocks: DataFrame, index: Index, dimensions: int, cosine: float) ->
                 cell, own = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
                 raw = [batch.column(i)[row].as_buffer() for i in range(2, 10)]
                 nodes, copies = ([np.frombuffer(raw[i], np.int64) for i in pair] for pair in ((0, 3), (1, 4)))
-                left, right = (_unit(np.frombuffer(raw[i], np.float64), dimensions) for i in (2, 5))
+                left, right = (_unit(np.frombuffer(raw[i], kind), dimensions) for i in (2, 5))
                 codes = np.frombuffer(raw[6], np.uint8).reshape(-1, SUBSPACES)
                 likely = known.value.estimate(left, cell, codes) >= cosine - np.frombuffer(raw[7], np.float64) - 1e-9
                 i, j = np.nonzero(likely & (nodes[0][:, None] != nodes[1]))
@@ -167,7 +172,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two vectors link when their cosine, in double precision, is at least
-    ``cosine``. Vectors that are null, zero, hold null or non-finite
+    ``cosine`` and one lies in a list that the other probes. Vectors that are null, zero, hold null or non-finite
     components, or have another length than most, link with nothing and are
     kept. Equal vectors are indexed once and counted as often as they occur.
     """
@@ -189,7 +194,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
     index = fit_index(_unit(sample.flatten().to_numpy(), dimensions), min(MAX_LISTS, max(1, n // VECTORS_PER_LIST)))
     blocks = materialize(_blocks(distinct, index, dimensions, float(np.sqrt(2 - 2 * cosine)) + 1e-9), "blocks")
-    found = materialize(_compare(blocks, index, dimensions, cosine), "links")
+    kind = sample.flatten().to_numpy().dtype.type
+    found = materialize(_compare(blocks, index, dimensions, kind, cosine), "links")
     links = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     components = connected_components(found.select(F.col("node").alias("u"), F.col("low").alias("v")))
     nodes = distinct.join(links, "node", "left").join(components, "node", "left").select(
