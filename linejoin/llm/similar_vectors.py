@@ -2,16 +2,18 @@
 
 Vectors lie in inverted lists, one per coarse centroid. What a list's centroid
 leaves over of a vector is stored as one code per subspace. A vector probes
-the lists most likely to hold a partner: of those whose cell its ball of near
-duplicates touches, the ones with the nearest border. There it is compared
-with the codes through a table of its own products with all codewords. The
-stored coding error of each vector bounds how far that estimate can be off, so
-no partner in a probed list is missed; what passes is ranked again by the
-exact cosine.
-
-Vectors travel in blocks of bounded size, and a comparison of two blocks gives
-back one row per vector and not one per link, so a large group of near copies
-neither meets in one task nor is written out as pairs.
+every list that can hold a partner: those whose cell its ball of near
+duplicates touches. There it is compared with the codes through a table of its
+own products with all codewords. The stored coding error of each vector bounds
+how far that estimate can be off, so no partner is missed; what passes is
+ranked again by the exact cosine.
+
+Neighbouring lists share a part of bounded size, and a large list spreads over
+several parts. A vector travels once to each part that it probes, however many
+lists it probes there. A part's own vectors are held while the others stream
+past in chunks, and each chunk gives back one row per vector and not one per
+link, so a large group of near copies neither meets in one task nor is written
+out as pairs.
 """
 
 from __future__ import annotations
@@ -33,9 +35,12 @@ VECTORS_PER_LIST = 500
 MAX_LISTS = 4_096
 SUBSPACES = 8
 CODEWORDS = 256
-BLOCK = 256
-#: Lists that a vector probes, its own included.
-PROBES = 8
+#: Numbers in the vectors of one part: a task holds one part at a time.
+PART_VALUES = 1 << 18
+#: Vectors compared with a part at a time.
+CHUNK = 1_024
+#: More than single precision can take from an estimate.
+ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -54,21 +59,24 @@ class Index:
         return at, codes.astype(np.uint8), np.sqrt(left)
 
     def probes(self, unit: np.ndarray, at: np.ndarray, reach: float) -> np.ndarray:
-        """Mask (vectors x lists) of the ``PROBES`` nearest cells within ``reach``, by the planes between the centroids."""
+        """Mask (vectors x lists) of the cells within ``reach`` of each vector, by the planes between the centroids."""
         square = (self.centroids**2).sum(1)
         apart = np.sqrt(np.maximum(square[:, None] + square - 2 * self.centroids @ self.centroids.T, 1e-12))
         closeness = unit @ self.centroids.T - square / 2
         behind = closeness[np.arange(len(at)), at][:, None] - closeness
-        gap = behind / apart[at]
-        farthest = np.partition(gap, PROBES - 1, axis=1)[:, PROBES - 1 : PROBES] if gap.shape[1] > PROBES else np.inf
-        return gap <= np.minimum(farthest, reach + 1e-9)
+        return behind <= reach * apart[at] + 1e-9
 
-    def estimate(self, unit: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
-        """Estimated products of vectors with the coded ones of list ``at``, from one table per vector."""
-        total = np.repeat((unit @ self.centroids[at])[:, None], len(codes), axis=1)
-        for part, words, code in zip(_parts(unit), self.codewords, codes.T, strict=True):
-            total += (part @ words.T)[:, code]
-        return total
+    def tables(self, unit: np.ndarray) -> list[np.ndarray]:
+        """Per subspace, the products of vectors with all codewords."""
+        return [(part @ words.T).astype(np.float32) for part, words in zip(_parts(unit), self.codewords, strict=True)]
+
+
+def estimate(to_centroid: np.ndarray, tables: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """Estimated products of vectors with the coded ones of a list, from their products with its centroid and their tables."""
+    total = np.repeat(to_centroid.astype(np.float32)[:, None], len(codes), axis=1)
+    for table, code in zip(tables, codes.T, strict=True):
+        total += np.take(table, code, axis=1)
+    return total
 
 
 def _parts(x: np.ndarray) -> list[np.ndarray]:
@@ -106,73 +114,151 @@ def _unit(flat: np.ndarray, dimensions: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-_BLOCK_COLUMNS = "list int, probing boolean, own boolean, node binary, copies binary, vectors binary, codes binary, errors binary"
+@dataclass(frozen=True)
+class Parts:
+    """The first part of each list, and the number of parts that it spreads over."""
+
+    first: np.ndarray
+    spread: np.ndarray
+
+    def home(self, node: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The part in which each vector is held."""
+        mixed = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        return self.first[at] + mixed.astype(np.int64) % self.spread[at]
+
+    def reached(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vector and part, once each, for a mask (vectors x lists) of probes."""
+        row, cell = np.nonzero(probes)
+        times = self.spread[cell]
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        n_parts = int((self.first + self.spread).max())
+        return np.divmod(np.unique(np.repeat(row * n_parts + self.first[cell], times) + step), n_parts)
+
+
+def plan_parts(index: Index, sizes: np.ndarray, most: int) -> Parts:
+    """Parts of about ``most`` vectors for lists of these sizes, neighbouring lists together."""
+    first, spread = np.zeros(len(sizes), np.int64), np.maximum(1, -(-sizes // most))
+    part, filled = 0, 0
+    for cell in np.argsort(nearest(index.centroids, k_means(index.centroids, -(-len(sizes) // 8))), kind="stable"):
+        if filled and filled + sizes[cell] > most:
+            part, filled = part + 1, 0
+        first[cell] = part
+        filled += sizes[cell]
+        if spread[cell] > 1:
+            part, filled = part + spread[cell], 0
+    return Parts(first, spread)
+
+
+def _list_sizes(vectors: DataFrame, index: Index, dimensions: int) -> np.ndarray:
+    known = vectors.sparkSession.sparkContext.broadcast(index.centroids)
+
+    def run(batches):
+        for batch in batches:
+            at, n = np.unique(nearest(_unit(batch.column(0).flatten().to_numpy(), dimensions), known.value), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n)], ["list", "n"])
+
+    rows = vectors.select("embedding").mapInArrow(run, "list long, n long").groupBy("list").agg(F.sum("n").alias("n")).toArrow()
+    sizes = np.zeros(len(index.centroids), np.int64)
+    sizes[rows["list"].to_numpy()] = rows["n"].to_numpy()
+    return sizes
 
 
-def _blocks(vectors: DataFrame, index: Index, dimensions: int, reach: float) -> DataFrame:
-    """Blocks of the lists' entries, and blocks of the vectors that probe each list."""
-    known = vectors.sparkSession.sparkContext.broadcast(index)
-    names = [c.split()[0] for c in _BLOCK_COLUMNS.split(", ")]
+def _deal(vectors: DataFrame, index: Index, parts: Parts, dimensions: int, reach: float) -> DataFrame:
+    """Every vector in its own part, and as a probing one in each later part that can hold a partner.
+
+    Reach is symmetric, so of two partners in different parts the one in the
+    earlier part always comes to the other.
+    """
+    known = vectors.sparkSession.sparkContext.broadcast((index, parts))
 
     def run(batches):
+        index, parts = known.value
         for batch in batches:
-            node, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            flat = batch.column(2).flatten().to_numpy()
-            unit = _unit(flat, dimensions)
-            plain = flat.reshape(-1, dimensions)
-            at, codes, errors = known.value.encode(unit)
-            touched = known.value.probes(unit, at, reach)
-            for cell in range(touched.shape[1]):
-                own, others = np.flatnonzero(at == cell), np.flatnonzero(touched[:, cell] & (at < cell))
-                for members, probing, in_list in ((own, False, True), (own, True, True), (others, True, False)):
-                    rows = [members[i : i + BLOCK] for i in range(0, len(members), BLOCK)]
-                    if rows:
-                        columns = [[x[r].tobytes() for r in rows] for x in (node, copies, plain)]
-                        coded = [[b"" if probing else x[r].tobytes() for r in rows] for x in (codes, errors)]
-                        head = [pa.array([cell] * len(rows), pa.int32()), pa.array([probing] * len(rows)), pa.array([in_list] * len(rows))]
-                        yield pa.RecordBatch.from_arrays(head + [pa.array(c, pa.binary()) for c in columns + coded], names)
-
-    return vectors.select("node", "copies", "embedding").mapInArrow(run, _BLOCK_COLUMNS)
-
-
-def _compare(blocks: DataFrame, index: Index, dimensions: int, kind: type, cosine: float) -> DataFrame:
+            for k in range(0, len(batch), CHUNK):
+                chunk = batch.slice(k, CHUNK)
+                unit = _unit(chunk.column(2).flatten().to_numpy(), dimensions)
+                at = nearest(unit, index.centroids)
+                home = parts.home(chunk.column(0).to_numpy(), at)
+                row, part = parts.reached(index.probes(unit, at, reach))
+                row, part = row[part >= home[row]], part[part >= home[row]]
+                columns = [chunk.column(i).take(pa.array(row)) for i in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(part > home[row]), *columns], ["part", "probing", "node", "copies", "embedding"])
+
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.select("node", "copies", "embedding").mapInArrow(run, f"part long, probing boolean, node long, copies long, embedding {kind}")
+
+
+@dataclass(frozen=True)
+class _Coded:
+    """Vectors with their nodes, numbers of copies, lists, codes and coding errors."""
+
+    node: np.ndarray
+    copies: np.ndarray
+    unit: np.ndarray
+    at: np.ndarray
+    codes: np.ndarray
+    errors: np.ndarray
+
+    def __add__(self, other: _Coded) -> _Coded:
+        return _Coded(*[np.concatenate([x, y]) for x, y in zip(vars(self).values(), vars(other).values(), strict=True)])
+
+
+def _linked(left: _Coded, right: _Coded, index: Index, reach: float, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and ``right`` of every two vectors that link."""
+    probes, tables, to_centroids = index.probes(left.unit, left.at, reach), index.tables(left.unit), left.unit @ index.centroids.T
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for cell in np.unique(right.at):
+        rows, members = np.flatnonzero(probes[:, cell]), np.flatnonzero(right.at == cell)
+        estimated = estimate(to_centroids[rows, cell], [t[rows] for t in tables], right.codes[members])
+        i, j = np.nonzero(estimated >= (cosine - right.errors[members] - ROUNDING).astype(np.float32))
+        i, j = rows[i], members[j]
+        for k in range(0, len(i), 65_536):
+            u, v = i[k : k + 65_536], j[k : k + 65_536]
+            close = np.einsum("ij,ij->i", left.unit[u], right.unit[v]) >= cosine
+            found.append((u[close], v[close]))
+    return np.concatenate([u for u, _ in found]), np.concatenate([v for _, v in found])
+
+
+def _compare(dealt: DataFrame, index: Index, dimensions: int, reach: float, cosine: float) -> DataFrame:
     """Per vector and comparison: the number of vectors linked to it, and the smallest node of its component there."""
-    known = blocks.sparkSession.sparkContext.broadcast(index)
-    entries, probing = blocks.where("not probing"), blocks.where("probing")
+    known = dealt.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
+        index, current, held = known.value, None, None
         for batch in batches:
-            for row in range(len(batch)):
-                cell, own = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                raw = [batch.column(i)[row].as_buffer() for i in range(2, 10)]
-                nodes, copies = ([np.frombuffer(raw[i], np.int64) for i in pair] for pair in ((0, 3), (1, 4)))
-                left, right = (_unit(np.frombuffer(raw[i], kind), dimensions) for i in (2, 5))
-                codes = np.frombuffer(raw[6], np.uint8).reshape(-1, SUBSPACES)
-                likely = known.value.estimate(left, cell, codes) >= cosine - np.frombuffer(raw[7], np.float64) - 1e-9
-                i, j = np.nonzero(likely & (nodes[0][:, None] != nodes[1]))
-                exact = np.concatenate([np.zeros(0), *[np.einsum("ij,ij->i", left[i[k : k + 65536]], right[j[k : k + 65536]]) for k in range(0, len(i), 65536)]])
-                i, j = i[exact >= cosine], j[exact >= cosine]
-                if not len(i):
-                    continue
-                every, place = np.unique(np.concatenate([nodes[0][i], nodes[1][j]]), return_inverse=True)
-                u, v = place[: len(i)], place[len(i) :]
-                n_links = np.bincount(u, copies[1][j], minlength=len(every))
-                if not own:
-                    n_links += np.bincount(v, copies[0][i], minlength=len(every))
-                lowest = every[local_components(len(every), u, v)]
-                yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(n_links.astype(np.int64)), pa.array(lowest)], ["node", "n_links", "low"])
-
-    payload = ("node", "copies", "vectors")
-    left = probing.select("list", "own", *[F.col(c).alias(f"probe_{c}") for c in payload])
-    right = entries.select("list", *payload, "codes", "errors")
-    return left.join(right, "list").mapInArrow(run, "node long, n_links long, low long")
+            parts, probing = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((parts[1:] != parts[:-1]) | (probing[1:] != probing[:-1])) + 1
+            for start, end in zip([0, *changes], [*changes, len(batch)], strict=True):
+                for k in range(start, end, CHUNK):
+                    chunk = batch.slice(k, min(CHUNK, end - k))
+                    unit = _unit(chunk.column(4).flatten().to_numpy(), dimensions)
+                    left = _Coded(chunk.column(2).to_numpy(), chunk.column(3).to_numpy(), unit, *index.encode(unit))
+                    if parts[k] != current:
+                        current, held = parts[k], None
+                    n_before = len(held.node) if held else 0
+                    if not probing[k]:
+                        held = held + left if held else left
+                    if held is None:
+                        continue
+                    i, j = _linked(left, held, index, reach, cosine)
+                    if not probing[k]:
+                        i, j = i[j < n_before + i], j[j < n_before + i]
+                    if not len(i):
+                        continue
+                    every, place = np.unique(np.concatenate([left.node[i], held.node[j]]), return_inverse=True)
+                    u, v = place[: len(i)], place[len(i) :]
+                    n_links = np.bincount(u, held.copies[j], len(every)) + np.bincount(v, left.copies[i], len(every))
+                    lowest = every[local_components(len(every), u, v)]
+                    yield pa.RecordBatch.from_arrays([pa.array(every), pa.array(n_links.astype(np.int64)), pa.array(lowest)], ["node", "n_links", "low"])
+
+    return dealt.repartition("part").sortWithinPartitions("part", "probing").mapInArrow(run, "node long, n_links long, low long")
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
 
     Two vectors link when their cosine, in double precision, is at least
-    ``cosine`` and one lies in a list that the other probes. Vectors that are null, zero, hold null or non-finite
+    ``cosine``. Vectors that are null, zero, hold null or non-finite
     components, or have another length than most, link with nothing and are
     kept. Equal vectors are indexed once and counted as often as they occur.
     """
@@ -193,9 +279,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     n = distinct.count()
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
     index = fit_index(_unit(sample.flatten().to_numpy(), dimensions), min(MAX_LISTS, max(1, n // VECTORS_PER_LIST)))
-    blocks = materialize(_blocks(distinct, index, dimensions, float(np.sqrt(2 - 2 * cosine)) + 1e-9), "blocks")
-    kind = sample.flatten().to_numpy().dtype.type
-    found = materialize(_compare(blocks, index, dimensions, kind, cosine), "links")
+    parts = plan_parts(index, _list_sizes(distinct, index, dimensions), max(1, PART_VALUES // dimensions))
+    reach = float(np.sqrt(2 - 2 * cosine)) + 1e-9
+    found = materialize(_compare(_deal(distinct, index, parts, dimensions, reach), index, dimensions, reach, cosine), "links")
     links = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     components = connected_components(found.select(F.col("node").alias("u"), F.col("low").alias("v")))
     nodes = distinct.join(links, "node", "left").join(components, "node", "left").select(

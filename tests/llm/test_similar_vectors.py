@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from linejoin.llm.similar_vectors import similar_vectors
+from linejoin.llm.similar_vectors import Index, plan_parts, similar_vectors
 from tests.llm.brute_force import vector_components
 
 
@@ -25,6 +25,26 @@ def test_links_and_components_match_all_pairs(spark):
     assert all(found[3000 + i] == (0, 3000 + i) for i in range(len(odd)))
 
 
+def test_no_link_is_lost_in_a_dense_group_over_many_lists(spark):
+    random = np.random.default_rng(5)
+    x = 1 + random.normal(0, 0.32, (12_000, 32))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors(table).collect()}
+    unit = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+    right = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert right.sum() > 10_000
+    assert [found[i] for i in range(len(x))] == right.tolist()
+
+
+def test_large_lists_spread_over_parts():
+    centroids = np.eye(4)
+    parts = plan_parts(Index(centroids, np.zeros((0, 0, 0))), np.array([10, 250, 30, 40]), 100)
+    assert parts.spread.tolist() == [1, 3, 1, 1]
+    held = [set(range(f, f + n)) for f, n in zip(parts.first, parts.spread, strict=True)]
+    row, part = parts.reached(np.array([[True, False, True, True], [False, True, False, False]]))
+    assert set(part[row == 0]) == held[0] | held[2] | held[3] and set(part[row == 1]) == held[1]
+
+
 def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert sorted(tuple(r) for r in similar_vectors(table).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
