@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from linejoin.llm.similar_vectors import Index, plan_parts, similar_vectors
+from linejoin.llm.similar_vectors import Index, fit_index, nearest, plan_parts, similar_vectors
 from tests.llm.brute_force import vector_components
 
 
@@ -48,3 +48,15 @@ def test_large_lists_spread_over_parts():
 def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert sorted(tuple(r) for r in similar_vectors(table).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
+
+
+def test_partners_probe_each_other():
+    random = np.random.default_rng(7)
+    x = 1 + random.normal(0, 0.3, (3000, 32))
+    unit = x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+    index = fit_index(unit, 40)
+    at = nearest(unit, index.centroids)
+    probes = index.probes(unit, at, np.sqrt(0.1))
+    u, v = np.nonzero(unit @ unit.T >= 0.95)
+    assert (at[u] != at[v]).any()
+    assert probes[u, at[v]].all() and probes[v, at[u]].all()
