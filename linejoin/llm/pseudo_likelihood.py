@@ -4,16 +4,22 @@ A small network sees two words to the left and two to the right of a masked
 word and predicts it. The sum of the logarithms of these predictions is the
 document's pseudo-likelihood: unlike a left-to-right score it uses both sides.
 
-The vocabulary comes from the counts of all words of all documents. Every task
-trains on words from each of its documents, starting from common weights, and
-the weights of all tasks are averaged; a second round starts from the average.
-Only averages and the commonest words reach Spark's driver, and their size is
-set by the model.
+The vocabulary is every word that occurs more than once in the documents, so
+it grows with them. A word is predicted digit by digit: its number in the order
+of frequency, written to the base ``DIGIT``. Each digit's chance starts from
+the corpus counts of the words that it leads to, and the words around shift it.
+So a seldom word has its own chance, and its fit counts like a common one's.
+
+Every task trains on words from each of its documents, starting from common
+weights, and the weights of all tasks are averaged; the next round starts from
+the average. The rounds take turns over the words, so together they train on
+every word of every document. Averages and the counts of the vocabulary reach
+Spark's driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +27,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linejoin.llm.textbytes import PUNCTUATION, Pieces, map_text, text_slices
+from linejoin.session import materialize
 
-VOCABULARY = 256
+DIGIT = 64
+#: Word vectors per place around the masked word: half for the commonest words, half shared by the others.
+CONTEXTS = 1024
 HIDDEN = 32
 ROUNDS = 2
 RATE = 2.0
-#: One word in this many of every document is masked in training.
-TRAIN_STRIDE = 16
 BATCH = 256
 _AROUND = (-2, -1, 1, 2)
-_RARE, _EDGE = 0, 1
+_RARE, _EDGE = 0, -1
+
+
+def _softmax_logs(logits: np.ndarray) -> np.ndarray:
+    logits = logits - logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` that ``at`` names, which may repeat."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    table[at[first]] += np.add.reduceat(rows[order], first)
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    """Known words (sorted hashes and their ids), the number of other words, and the weights."""
+    """Known words (sorted hashes and their ids), the number of other words, the digits' chances by counts, and the weights."""
 
     hashes: np.ndarray
     ids: np.ndarray
     n_rare: int
+    shares: tuple[np.ndarray, ...]  # per digit: logarithms of its chances after each row of digits before it
     neighbours: np.ndarray  # one table of word vectors per place around the masked word
-    output: np.ndarray  # hidden x vocabulary, with a last row for the bias
+    before: np.ndarray  # per digit: a vector for each digit before it
+    output: np.ndarray  # per digit: hidden x digits, with a last row for the bias
 
     def word_ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a slice's words with two edge marks around each text, where the words are among them, and their texts."""
@@ -53,51 +75,79 @@ class WindowModel:
         every[place] = np.where(self.hashes[at] == hashes, self.ids[at], _RARE) if len(self.hashes) else _RARE
         return every, place, words.row
 
+    def _around(self, every: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Rows of the word vectors around each place, and the sums of these vectors."""
+        half = CONTEXTS // 2
+        ids = [every[at + d] + 1 for d in _AROUND]
+        rows = [np.where(i < half, i, half + i % half) for i in ids]
+        return rows, sum(table[r] for table, r in zip(self.neighbours, rows, strict=True))
+
+    def _digits(self, word: np.ndarray):
+        """For each digit its place, its value, the one before it, and its chances by counts."""
+        for k, share in enumerate(self.shares):
+            rest = word // DIGIT ** (len(self.shares) - 1 - k)
+            yield k, rest % DIGIT, rest // DIGIT % DIGIT, share[rest // DIGIT]
+
     def log_probabilities(self, every: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each place, the logarithm of the chance of its word given the words around it."""
         found = np.zeros(len(place))
-        for k in range(0, len(place), 32 * BATCH):
-            at = place[k : k + 32 * BATCH]
-            hidden = np.tanh(sum(table[every[at + d]] for table, d in zip(self.neighbours, _AROUND, strict=True)))
-            logits = hidden @ self.output[:-1] + self.output[-1]
-            logits -= logits.max(axis=1, keepdims=True)
-            word = every[at]
-            found[k : k + 32 * BATCH] = logits[np.arange(len(at)), word] - np.log(np.exp(logits).sum(axis=1))
-            found[k : k + 32 * BATCH][word == _RARE] -= np.log(max(self.n_rare, 1))
+        for start in range(0, len(place), 8 * BATCH):
+            at = place[start : start + 8 * BATCH]
+            word, part = every[at], found[start : start + 8 * BATCH]
+            _, around = self._around(every, at)
+            for k, digit, previous, share in self._digits(word):
+                hidden = np.tanh(around + self.before[k][previous])
+                part += _softmax_logs(hidden @ self.output[k][:-1] + self.output[k][-1] + share)[np.arange(len(at)), digit]
+            part[word == _RARE] -= np.log(max(self.n_rare, 1))
         return found
 
     def train(self, every: np.ndarray, place: np.ndarray, rate: float) -> None:
         """One pass of gradient descent over the masked places, changing the weights in place."""
-        for k in range(0, len(place), BATCH):
-            at = place[k : k + BATCH]
-            around = [every[at + d] for d in _AROUND]
-            hidden = np.tanh(sum(table[w] for table, w in zip(self.neighbours, around, strict=True)))
-            logits = hidden @ self.output[:-1] + self.output[-1]
-            error = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(at)), every[at]] -= 1
-            back = (error @ self.output[:-1].T) * (1 - hidden**2)
-            step = rate / len(at)
-            self.output[:-1] -= step * (hidden.T @ error)
-            self.output[-1] -= step * error.sum(axis=0)
-            for table, w in zip(self.neighbours, around, strict=True):
-                np.add.at(table, w, -step * back)
+        for start in range(0, len(place), BATCH):
+            at = place[start : start + BATCH]
+            rows, around = self._around(every, at)
+            step = np.float32(rate / len(at))
+            total = np.zeros_like(around)
+            for k, digit, previous, share in self._digits(every[at]):
+                hidden = np.tanh(around + self.before[k][previous])
+                error = np.exp(_softmax_logs(hidden @ self.output[k][:-1] + self.output[k][-1] + share))
+                error[np.arange(len(at)), digit] -= 1
+                back = (error @ self.output[k][:-1].T) * (1 - hidden**2)
+                self.output[k][:-1] -= step * (hidden.T @ error)
+                self.output[k][-1] -= step * error.sum(axis=0)
+                _add_rows(self.before[k], previous, -step * back)
+                total += back
+            for table, r in zip(self.neighbours, rows, strict=True):
+                _add_rows(table, r, -step * total)
+
+
+def _shares(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For words numbered from 0, the logarithm of each digit's share after the digits before it."""
+    levels = []
+    while not levels or len(counts) > 1:
+        counts = np.pad(counts, (0, -len(counts) % DIGIT)).reshape(-1, DIGIT)
+        total = counts.sum(axis=1)
+        levels.append(np.log(np.maximum(counts / np.maximum(total, 1)[:, None], 1e-12)).astype(np.float32))
+        counts = total
+    return tuple(reversed(levels))
 
 
 def _start(counts: DataFrame) -> WindowModel:
-    """Common starting weights over the commonest words; ``counts`` has every word's hash and number."""
-    rows = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).toArrow()
-    hashes = rows["word"].to_numpy().view(np.uint64)
+    """Common starting weights; ``counts`` has every word's hash and number."""
+    rows = counts.where("n > 1").toArrow()
+    hashes, known = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    n_rare = counts.where("n = 1").count()
+    ids = np.empty(len(known), np.int64)
+    by_count = np.lexsort((hashes, -known))
+    ids[by_count] = np.arange(1, len(known) + 1)
+    shares = _shares(np.append(max(n_rare, 1), known[by_count]).astype(np.float64))
     order = np.argsort(hashes)
-    total, n_words = counts.agg(F.sum("n"), F.count("*")).first()
-    known = rows["n"].to_numpy().astype(np.float64)
-    share = np.full(VOCABULARY, 1e-9)
-    share[_RARE] = ((total or 0) - known.sum() + 1) / ((total or 0) + 1)
-    share[2 : 2 + len(known)] = known / max(total or 0, 1)
     random = np.random.default_rng(0)
-    neighbours = random.normal(0, 0.1, (len(_AROUND), VOCABULARY, HIDDEN)).astype(np.float32)
-    output = np.vstack([random.normal(0, 0.1, (HIDDEN, VOCABULARY)), np.log(share)]).astype(np.float32)
-    return WindowModel(hashes[order], 2 + order, n_words - len(known), neighbours, output)
+    neighbours = random.normal(0, 0.1, (len(_AROUND), CONTEXTS, HIDDEN)).astype(np.float32)
+    before = random.normal(0, 0.1, (len(shares), DIGIT, HIDDEN)).astype(np.float32)
+    output = random.normal(0, 0.1, (len(shares), HIDDEN + 1, DIGIT)).astype(np.float32)
+    output[:, -1] = 0
+    return WindowModel(hashes[order], ids[order], n_rare, shares, neighbours, before, output)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -110,22 +160,22 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _train_round(docs: DataFrame, model: WindowModel, rate: float) -> WindowModel:
-    """The average of the weights that all tasks reach from ``model``, weighed by the words they trained on."""
+def _train_round(docs: DataFrame, model: WindowModel, rate: float, turn: int, rounds: int) -> WindowModel:
+    """The average of the weights that all tasks reach from ``model``, weighed by the words they trained on: one in ``rounds``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         start = shared.value
-        own = WindowModel(start.hashes, start.ids, start.n_rare, start.neighbours.copy(), start.output.copy())
+        own = replace(start, neighbours=start.neighbours.copy(), before=start.before.copy(), output=start.output.copy())
         n = 0
         for batch in batches:
             for first, offsets, data in text_slices(batch.column(0)):
                 every, place, _ = own.word_ids(data, offsets)
-                place = place[first % TRAIN_STRIDE :: TRAIN_STRIDE]
+                place = place[turn::rounds]
                 own.train(every, np.random.default_rng(first).permutation(place), rate)
                 n += len(place)
         if n:
-            flat = np.concatenate([own.neighbours.ravel(), own.output.ravel()]).astype(np.float64)
+            flat = np.concatenate([x.ravel() for x in (own.neighbours, own.before, own.output)]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["i", "x", "n"])
 
     sums = docs.select("text").mapInArrow(run, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
@@ -133,22 +183,24 @@ def _train_round(docs: DataFrame, model: WindowModel, rate: float) -> WindowMode
         return model
     flat = np.zeros(len(sums), np.float32)
     flat[sums["i"].to_numpy()] = sums["x"].to_numpy()
-    size = model.neighbours.size
-    return WindowModel(model.hashes, model.ids, model.n_rare, flat[:size].reshape(model.neighbours.shape), flat[size:].reshape(model.output.shape))
+    old = (model.neighbours, model.before, model.output)
+    parts = np.split(flat, np.cumsum([x.size for x in old])[:-1])
+    neighbours, before, output = (part.reshape(x.shape) for part, x in zip(parts, old, strict=True))
+    return replace(model, neighbours=neighbours, before=before, output=output)
 
 
 def train_window_model(docs: DataFrame, rounds: int = ROUNDS) -> WindowModel:
     """A model of the words of all of ``docs``' texts."""
-    model = _start(_word_counts(docs))
-    for step in range(rounds):
-        model = _train_round(docs, model, RATE / (step + 1))
+    model = _start(materialize(_word_counts(docs), "words"))
+    for turn in range(rounds):
+        model = _train_round(docs, model, RATE / (turn + 1), turn, rounds)
     return model
 
 
 def score_likelihood(docs: DataFrame, model: WindowModel, carry: list[str], text: str = "text") -> DataFrame:
     """``carry`` columns with ``n_words``, ``log_likelihood`` and its mean per word for every whole text.
 
-    A rare word's chance is an even part of that of all rare words. A null or
+    Words that the model's documents hold once or never share one chance evenly. A null or
     empty text, or one without words, scores 0; repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

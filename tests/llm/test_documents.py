@@ -122,6 +122,18 @@ def test_shuffled_text_is_less_likely(spark):
     assert found[1]["log_likelihood"] > found[2]["log_likelihood"] and found[3]["log_likelihood"] == 0
 
 
+def test_order_of_seldom_words_counts(spark):
+    random = np.random.default_rng(4)
+    common = [f"c{i}" for i in range(300)]
+    phrases = [[f"p{i}w{k}" for k in range(8)] for i in range(60)]
+    rows = [(i, " ".join(common * 3 + [w for p in random.permutation(60) for w in phrases[p]])) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    ordered = [w for p in phrases for w in p]
+    tests = spark.createDataFrame([(1, " ".join(ordered)), (2, " ".join(random.permutation(ordered)))], "doc_id long, text string")
+    found = {r["doc_id"]: r["mean_log_likelihood"] for r in score_likelihood(tests, train_window_model(table), ["doc_id"]).collect()}
+    assert found[1] > found[2] + 0.1
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     path = word_tokenizer_path()
