@@ -134,6 +134,16 @@ def test_order_of_seldom_words_counts(spark):
     assert found[1] > found[2] + 0.1
 
 
+def test_words_at_every_place_are_trained_on(spark):
+    random = np.random.default_rng(4)
+    cycle = "a b c d e f g h i j k l m n o".split()
+    rows = [(i, " ".join(["start", *np.roll(cycle, random.integers(15))])) for i in range(4000)]
+    tests = spark.createDataFrame([(1, " ".join(cycle * 4)), (2, " ".join(random.permutation(cycle * 4)))], "doc_id long, text string")
+    model = train_window_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["mean_log_likelihood"] for r in score_likelihood(tests, model, ["doc_id"]).collect()}
+    assert found[1] > found[2] + 1
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     path = word_tokenizer_path()
