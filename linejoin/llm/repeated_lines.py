@@ -1,12 +1,13 @@
 """Removal of passages that occur in more than one place of a corpus.
 
 A text is a row of lines; a line longer than one sentence counts as one line
-per sentence. A hash rolls over the hashes of neighbouring lines, and a chunk
-ends where it is lower than on either side. Borders thus depend on the lines
-around them alone, so a passage is cut the same way wherever it stands, and
-they are never less than two lines apart.
-Every chunk of several lines keeps its first place; its other places are cut
-out once their bytes have been compared with the kept ones.
+per sentence. A chunk starts at every line and ends as soon as it is long
+enough, and another ends at every line and starts as late as it can. Chunks
+thus depend on their own lines alone: a passage has the same ones wherever it
+stands, and together they cover it from its first whole line to its last.
+Every chunk keeps its first place; its other places are cut out once their
+bytes have been compared with the kept ones. The first place of a line always
+stays, as a chunk that holds it has no earlier place.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from linejoin.session import materialize
 
 #: Shorter chunks are phrases that many texts share by right, such as a licence line.
 MIN_WORDS = 12
+#: A single line counts as a passage from this length on.
+LONG_LINE = 50
 _STOPS = byte_set(".!?")
 _PLACE = ("doc_id", "version", "start")
 
@@ -34,30 +37,29 @@ def _line_borders(data: np.ndarray) -> np.ndarray:
 
 
 def _chunks(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and hash of every chunk with at least two lines and ``min_words`` words."""
+    """Text, first byte, end and hash of the shortest chunks from and up to every line.
+
+    A chunk has at least two lines and ``min_words`` words, or ``LONG_LINE`` words.
+    """
     lines = Pieces(np.where(_line_borders(data), np.uint8(10), data), offsets, NEW_LINE)
     n = len(lines)
-    if n == 0:
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none.astype(np.uint64)
     every = np.arange(n)
-    last_of_text = np.append(lines.row[1:] != lines.row[:-1], True)
-    rolling = lines.hash_runs(every, np.where(last_of_text, every, every + 1))
-    rolling[last_of_text] = 0  # the text's end is a border, so the line before it is none
-    before = np.append(np.uint64(0), rolling[:-1])
-    after = np.append(rolling[1:], np.uint64(0))
-    last = np.flatnonzero(last_of_text | ((rolling < before) & (rolling < after)))
-    first = np.append(0, last[:-1] + 1)
     word_starts = Pieces(data, offsets, WHITE_SPACE).starts
+    before, after = np.searchsorted(word_starts, lines.starts), np.searchsorted(word_starts, lines.ends)
+    last = np.minimum(np.maximum(np.searchsorted(after, before + min_words), every + 1), np.searchsorted(after, before + LONG_LINE))
+    first = np.maximum(
+        np.minimum(np.searchsorted(before, after - min_words, "right") - 1, every - 1), np.searchsorted(before, after - LONG_LINE, "right") - 1
+    )
+    first, last = np.concatenate([every[last < n], first[first >= 0]]), np.concatenate([last[last < n], every[first >= 0]])
+    first, last = np.divmod(np.unique(first * n + last), max(n, 1))
+    whole = lines.row[first] == lines.row[last]
+    first, last = first[whole], last[whole]
     start, end = lines.starts[first], lines.ends[last]
-    n_words = np.searchsorted(word_starts, end) - np.searchsorted(word_starts, start)
-    keep = (last > first) & (n_words >= min_words)
-    start, end = start[keep], end[keep]
-    return lines.row[first[keep]], start, end, span_hashes(data, start, end)
+    return lines.row[first], start, end, span_hashes(data, start, end)
 
 
 def find_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every multi-line chunk of ``docs`` (``doc_id``, ``version``, ``text``): its place in bytes and its hash."""
+    """Every chunk of ``docs`` (``doc_id``, ``version``, ``text``): its place in bytes and its hash."""
 
     def run(batches):
         for batch in batches:
@@ -73,7 +75,9 @@ def find_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` without the later places of multi-line chunks, with ``n_removed_chunks`` and ``n_removed_bytes``.
+    """``docs`` without the later places of repeated chunks, with ``n_removed_chunks`` and ``n_removed_bytes``.
+
+    Chunks that overlap are cut out, and counted, as one.
 
     Needs ``doc_id`` and ``text``; every other column stays (one named like a
     new column gives way). The place that stays is the first by doc_id and
@@ -101,26 +105,34 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         chunks.join(repeated, ["hash", "length"]).where(place != F.col("first")).join(bodies, ["hash", "length"])
         .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "body")).alias("cuts"))
     )
-    marked = docs.join(later, ["doc_id", "version"], "left").withColumn("cuts", F.array_sort(F.expr(_CUTS_THAT_MATCH)))
+    marked = docs.join(later, ["doc_id", "version"], "left").withColumn("cuts", F.array_sort(F.expr(_CUTS_THAT_MATCH))).withColumn("cuts", F.expr(_MERGED_CUTS))
     return marked.select(
         *[F.expr(_TEXT_WITHOUT_CUTS).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "version"],
         F.size("cuts").cast("long").alias("n_removed_chunks"),
-        F.expr("aggregate(cuts, 0L, (n, c) -> n + octet_length(c.body))").alias("n_removed_bytes"),
+        F.expr("aggregate(cuts, 0L, (n, c) -> n + c.end - c.start)").alias("n_removed_bytes"),
     )
 
 
-_CUTS_THAT_MATCH = """filter(coalesce(cuts, array()),
-    c -> substring(cast(text as binary), cast(c.start + 1 as int), octet_length(c.body)) = c.body)"""
+_CUTS_THAT_MATCH = """transform(filter(coalesce(cuts, array()),
+    c -> substring(cast(text as binary), cast(c.start + 1 as int), octet_length(c.body)) = c.body),
+    c -> struct(c.start as start, c.start + octet_length(c.body) as end))"""
+_MERGED_CUTS = """aggregate(
+    cuts,
+    struct(cast(array() as array<struct<start:bigint,end:bigint>>) as done, -1L as start, -1L as end),
+    (s, c) -> if(c.start <= s.end,
+                 struct(s.done as done, s.start as start, greatest(s.end, c.end) as end),
+                 struct(if(s.end < 0, s.done, concat(s.done, array(struct(s.start as start, s.end as end)))) as done, c.start as start, c.end as end)),
+    s -> if(s.end < 0, s.done, concat(s.done, array(struct(s.start as start, s.end as end)))))"""
 _TEXT_WITHOUT_CUTS = """if(size(cuts) = 0, text, cast(aggregate(
     cuts,
     struct(0 as at, cast('' as binary) as kept),
-    (s, c) -> struct(cast(c.start + octet_length(c.body) as int) as at,
+    (s, c) -> struct(cast(c.end as int) as at,
                      concat(s.kept, substring(cast(text as binary), s.at + 1, cast(c.start as int) - s.at)) as kept),
     s -> concat(s.kept, substring(cast(text as binary), s.at + 1))
 ) as string))"""
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its repeated multi-line passages cut out."""
+    """Every document with its repeated passages cut out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeated_chunks(docs)

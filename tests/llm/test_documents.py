@@ -103,6 +103,17 @@ def test_repeated_passages_keep_their_first_place(spark):
         assert len(found[i]["text"]) < len(rows[0][1]) / 2 and found[i]["text"].startswith("Own beginning")
 
 
+def test_short_repeated_passages_are_cut_whole(spark):
+    prose_passage = " ".join(f"Sentence {i} has just enough words in it to make this passage a rather long one for its three parts." for i in "abc")
+    menu = "\n".join(f"Item {i}" for i in range(30))
+    rows = [(i, f"Text {i} begins alone. {prose_passage} Then {i} goes on.\n{menu}\nEnd of {i}.") for i in range(1, 5)]
+    found = {r["doc_id"]: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1]["text"] == rows[0][1]
+    for i in range(2, 5):
+        assert found[i]["text"].split() == f"Text {i} begins alone. Then {i} goes on. End of {i}.".split()
+        assert found[i]["n_removed_chunks"] == 2 and found[i]["n_removed_bytes"] == len(prose_passage) + len(menu)
+
+
 def test_toxicity_follows_the_insult_and_not_the_group(spark):
     groups = ("women", "muslims", "jews", "immigrants")
     rows = [(1, f"{prose(i, 20)} {groups[i % 2]} are vermin") for i in range(60)] + [(0, f"{prose(i, 20)} friends") for i in range(100, 300)]
