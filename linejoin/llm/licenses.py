@@ -22,8 +22,8 @@ LICENSES = (
     ("mit", "mit", "(?: x11)?"),
     ("apache-2", "apache", "(?: software)?(?: licen[cs]e)?(?: version)? 2(?: 0)?"),
     ("apache-1", "apache", " software licen[cs]e(?: version)? 1(?: [01])?"),
-    ("gpl-2", "gnu", " (?:general public licen[cs]e|gpl)(?: version| v)? 2(?: 0)?"),
-    ("gpl-3", "gnu", " (?:general public licen[cs]e|gpl)(?: version| v)? 3(?: 0)?"),
+    ("gpl-2", "gnu", " (?:general public licen[cs]e|gpl)(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3", "gnu", " (?:general public licen[cs]e|gpl)(?: version| v)? ?3(?: 0)?"),
     ("gpl-2", "gpl", " ?v?(?:ersion)? ?2(?: 0)?"),
     ("gpl-3", "gpl", " ?v?(?:ersion)? ?3(?: 0)?"),
     ("lgpl-2.1", "gnu", " (?:lesser|library) general public licen[cs]e(?: version)? 2(?: 1)?"),
@@ -67,6 +67,39 @@ GRANTS = (
     (80, "under", " (?:the )?(?:terms of the )?"),
     (95, "spdx", " licen[cs]e identifier "),
 )
+_PUBLISHED = " general public licen[cs]e as published by the free software foundation(?: inc)?(?: either)?(?: version| v)"
+#: Standard headers, and sentences that stand in the licences' own texts: label, first word, rest.
+LICENSE_TEXTS = (
+    ("gpl-1", "gnu", f"{_PUBLISHED} ?1"),
+    ("gpl-2", "gnu", f"{_PUBLISHED} ?2"),
+    ("gpl-3", "gnu", f"{_PUBLISHED} ?3"),
+    ("lgpl-2", "gnu", f" library{_PUBLISHED} ?2(?: 0)?"),
+    ("lgpl-2.1", "gnu", f" lesser{_PUBLISHED} ?2(?: 1)?"),
+    ("lgpl-3", "gnu", f" lesser{_PUBLISHED} ?3"),
+    ("agpl-3", "gnu", f" affero{_PUBLISHED} ?3"),
+    ("mit", "permission", " is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1", "permission", " is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "permission", " to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", " and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    ("zlib", "altered", " source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", " software released into the public domain"),
+    ("mpl-2", "mozilla", " public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
+)
+#: Names that leave the version open; a notice that holds one and says more outranks it.
+OPEN_NAMES = (
+    ("gpl", "gnu", " (?:general public licen[cs]e|gpl)"),
+    ("gpl", "gpl", ""),
+    ("lgpl", "gnu", " (?:(?:lesser|library) general public licen[cs]e|lgpl)"),
+    ("lgpl", "lgpl", ""),
+    ("agpl", "gnu", " (?:affero general public licen[cs]e|agpl)"),
+    ("agpl", "agpl", ""),
+    ("bsd", "bsd", "(?: style)? licen[cs]es?"),
+    ("apache", "apache", "(?: software)? licen[cs]e"),
+    ("mpl", "mozilla", " public licen[cs]e"),
+    ("epl", "eclipse", " public licen[cs]e"),
+    ("artistic", "artistic", " licen[cs]e"),
+    ("cc", "creative", " commons licen[cs]e"),
+)
 #: Notices that grant nothing or name no single licence.
 OTHER_NOTICES = (
     ("all-rights-reserved", 60, "all", " rights reserved"),
@@ -85,7 +118,10 @@ def signature_rules() -> list[tuple[str, int, str, str, bool]]:
     rules = [(label, 100, phrase.split()[0], phrase, True) for phrase, label in BASE_PHRASES.items()]
     for label, word, rest in LICENSES:
         rules += [(label, rank, grant, f"{grant}{between}{word}{rest}(?: licen[cs]e)?", False) for rank, grant, between in GRANTS]
-        rules.append((label, 50, word, f"{word}{rest} licen[cs]e", False))
+        named = "(?: licen[cs]e)?" if "licen[cs]e" in rest or "gpl" in word + rest else " licen[cs]e"
+        rules.append((label, 50, word, f"{word}{rest}{named}", False))
+    rules += [(label, 75, word, word + rest, False) for label, word, rest in LICENSE_TEXTS]
+    rules += [(label, 40, word, word + rest, False) for label, word, rest in OPEN_NAMES]
     rules += [(label, rank, word, word + rest, False) for label, rank, word, rest in OTHER_NOTICES]
     return [(label, rank, word, f"^ ({pattern}){_END}", base) for label, rank, word, pattern, base in rules]
 

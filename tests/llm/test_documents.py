@@ -70,6 +70,19 @@ def test_license_phrases_match(docs):
     assert found == {k: brute_force.license_phrases(t) for k, t in TEXTS.items()}
 
 
+def test_common_notices_have_labels(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        gnu.format("", 2): "gpl-2", gnu.format("", 3): "gpl-3", gnu.format("Lesser ", 2.1): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Released under a BSD license.": "bsd", "This is GNU GPL software": "gpl", "GNU GPL v2": "gpl-2", "GNU General Public License, version 3": "gpl-3",
+        "Licensed under the Apache License, Version 2.0": "apache-2", "the New BSD License": "bsd-3-clause", "a permission to use this text": "",
+    }
+    table = spark.createDataFrame(list(notices.items()), "notice string, expected string")
+    assert {r["notice"]: r["labels"] for r in find_licenses(table, ["notice"], "notice").collect()} == notices
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     tokenizer = Tokenizer.from_file(word_tokenizer_path())
     ids = {k: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for k, t in TEXTS.items()}
