@@ -23,10 +23,6 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
-#: A control character; it is a word and a token of its own.
-_MARK = "\x01"
-
-
 _FINAL_STOPS = byte_set(".,;:!?")
 _LETTERS_AND_DIGITS = ~PUNCTUATION & (np.arange(256) < 128)
 
@@ -43,9 +39,13 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Pieces:
 class WordEncoder:
     """Encodes slices of texts; keeps the ids of words seen before, up to ``max_known`` of them."""
 
+    #: A character that is a token of its own, and what stands between words that are encoded together.
+    mark, border = "\x01", " \x01 "
+    split = staticmethod(_words)
+
     def __init__(self, path: str, max_known: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark_id = self._tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
+        self._mark_id = self._tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
         self._max_known = max_known
         self._forget()
 
@@ -66,10 +66,10 @@ class WordEncoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids per word and all ids in a row; words go to the tokenizer by the hundred, with a mark between them."""
-        if any(_MARK in w for w in words):
+        if any(self.mark in w for w in words):
             encoded = [np.array(x.ids) for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             return np.array([len(x) for x in encoded]), np.concatenate(encoded).astype(np.uint32)
-        texts = [f" {_MARK} ".join(words[i : i + 200]) + f" {_MARK}" for i in range(0, len(words), 200)]
+        texts = [self.border.join([*words[i : i + 200], ""]) for i in range(0, len(words), 200)]
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         marks = np.flatnonzero(ids == self._mark_id)
         return np.diff(np.append(-1, marks)) - 1, np.delete(ids, marks)
@@ -89,14 +89,14 @@ class WordEncoder:
 
     def count(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """How many ids each text of a slice has."""
-        words = _words(data, offsets)
+        words = self.split(data, offsets)
         known = self._look_up(data, words)
         sums = np.append(0, np.cumsum(self._lengths[known]))
         return np.diff(sums[words.first_of_row]).astype(np.int64)
 
     def encode(self, offsets: np.ndarray, data: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice's texts in a row, ``end_id`` after each text, and the border of each text."""
-        words = _words(data, offsets)
+        words = self.split(data, offsets)
         known = self._look_up(data, words)
         lengths = self._lengths[known]
         at = np.cumsum(lengths) - lengths + words.row  # each text before adds its end id
