@@ -22,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linejoin.operators.joins import salted_join
 from linejoin.operators.ordering import with_global_position
 from linejoin.operators.running import TOTAL, XOR, with_earlier
-from linejoin.session import materialize
+from linejoin.session import materialize, materialize_at, remove_scratch
 
 BLOCK_TURNS = 8
 WORD = r"[^\x20\x09-\x0D]+"
 #: Conversations whose ids are joined into one piece of text before a node's list is hashed.
 _IDS_PER_PIECE = 1 << 16
+#: Neighbouring rows of one conversation that a join brings together in one task.
+_ROWS_PER_STRETCH = 1_000_000
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = BLOCK_TURNS) -> DataFrame:
@@ -49,7 +50,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     the root alone. Rows without a ``conv_id`` are left out, and other columns
     too. No conversation gives no rows.
     """
-    blocks = materialize(_blocks(turns, conversations, block_turns), "turn-blocks")
+    grouped, path = materialize_at(_turn_blocks(turns, block_turns), "turn-blocks")
+    blocks = materialize(_paths(grouped, conversations), "turn-paths")
+    remove_scratch(turns.sparkSession, path)
     member = [F.count(F.lit(1)).alias("n_convs"), F.min("conv_id").alias("conv_id")]
     nodes = _per_node(blocks, member, [F.sum("n_convs").alias("n_convs"), F.min("conv_id").alias("conv_id")])
     children = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
@@ -57,20 +60,21 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
 
     # The smallest member of a node is also that of all nodes below it on its own path.
     firsts = nodes.groupBy("conv_id").agg(F.min("words_before").alias("shared"), F.count_if(F.col("n_children") == 0).alias("n_leaves"))
-    ends = blocks.groupBy("conv_id").agg(F.max(F.struct("block", "last", "words_after")).alias("end")).select("conv_id", "end.last", "end.words_after")
+    ends = blocks.groupBy("conv_id").agg(F.max(F.struct("block", "last", "words_after")).alias("end")).select("conv_id", "end.*")
     shared = ends.join(firsts, "conv_id", "left").select(
-        "conv_id", F.coalesce("shared", "words_after").alias("shared"), F.coalesce("n_leaves", F.lit(0)).alias("n_leaves")
+        "conv_id", F.coalesce("shared", "words_after").alias("shared"), F.coalesce("n_leaves", F.lit(0)).alias("n_leaves"),
+        _stretches(F.lit(0), F.col("block")),
     )
     sums = [F.sum("shared").alias("shared"), F.sum("n_leaves").alias("n_leaves")]
     first_shared = F.min(F.struct("conv_id", "shared"))
-    below = _per_node(
-        salted_join(blocks, shared, "conv_id", "inner"), [first_shared.alias("first"), *sums], [F.min("first").alias("first"), *sums]
-    ).select("node", "first", "shared", "n_leaves")
+    valued = blocks.withColumn("stretch", _stretch(F.col("block"))).join(shared, ["conv_id", "stretch"])
+    below = _per_node(valued, [first_shared.alias("first"), *sums], [F.min("first").alias("first"), *sums])
+    below = materialize(below.select("node", "first", "shared", "n_leaves"), "turn-sums")
 
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     saved = F.col("shared") - F.col("first.shared") - (F.col("n_convs") - 1) * F.col("words_before")
     return (
-        salted_join(nodes, parents, "parent", "left")
+        nodes.join(parents, "parent", "left")
         .join(below, "node")
         .join(_ids_digests(ends.select(F.col("last").alias("node"), "conv_id")), "node", "left")
         .select(
@@ -84,26 +88,40 @@ def _digest(a: Column, b: Column) -> Column:
     return F.struct(a.alias("a"), b.alias("b"))
 
 
-def _blocks(turns: DataFrame, conversations: DataFrame | None, block_turns: int) -> DataFrame:
-    """Each conversation's blocks: the digests before and after, and the nodes of its turns; the root stands in the first."""
+def _stretch(position: Column) -> Column:
+    return F.floor(position / _ROWS_PER_STRETCH)
+
+
+def _stretches(first: Column, last: Column) -> Column:
+    """One row per stretch of positions, so that a very long conversation is joined in many tasks."""
+    return F.explode(F.sequence(_stretch(first), _stretch(last))).alias("stretch")
+
+
+def _turn_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """Each conversation's turns in blocks: digests and words of the turns, and of the block."""
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     digests = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.xxhash64(role, text).alias("a"), F.xxhash64(text, role, F.lit(1)).alias("b"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words")
     )
     order = [F.col("conv_id"), *(F.col(c).asc_nulls_first() for c in ("turn", "a", "b"))]
     numbered = with_global_position(digests, order)
-    starts = numbered.groupBy("conv_id").agg(F.min("pos").alias("start"))
+    starts = numbered.groupBy("conv_id").agg(F.min("pos").alias("start"), F.max("pos").alias("end"))
+    starts = starts.select("conv_id", "start", _stretches(F.col("start"), F.col("end")))
     depth = (F.col("pos") - F.col("start") + 1).cast("int")
-    placed = salted_join(numbered, starts, "conv_id", "inner").select(
+    placed = numbered.withColumn("stretch", _stretch(F.col("pos"))).join(starts, ["conv_id", "stretch"]).select(
         "conv_id", depth.alias("depth"), F.xxhash64(depth, "a").alias("a"), F.xxhash64(depth, "b").alias("b"), "words"
     )
-    grouped = placed.groupBy("conv_id", F.floor((F.col("depth") - 1) / block_turns).alias("block")).agg(
+    return placed.groupBy("conv_id", F.floor((F.col("depth") - 1) / block_turns).alias("block")).agg(
         F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"), F.sum("words").alias("words"),
         F.sort_array(F.collect_list(F.struct("depth", "a", "b", "words"))).alias("turns"),
     )
-    before = with_earlier(grouped, "conv_id", "block", {"before_a": (XOR, "a"), "before_b": (XOR, "b"), "words_before": (TOTAL, "words")})
+
+
+def _paths(blocks: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Blocks with the digests before and after them, and the nodes of their turns; the root stands in each first block."""
+    before = with_earlier(blocks, "conv_id", "block", {"before_a": (XOR, "a"), "before_b": (XOR, "b"), "words_before": (TOTAL, "words")})
     if conversations is not None:
-        silent = conversations.where("conv_id is not null").select("conv_id").distinct().join(starts, "conv_id", "left_anti")
+        silent = conversations.where("conv_id is not null").select("conv_id").distinct().join(blocks, "conv_id", "left_anti")
         before = before.unionByName(silent.select("conv_id", F.lit(0).cast("long").alias("block")), allowMissingColumns=True)
 
     # The state after each turn: digest of the path so far, and its words.
