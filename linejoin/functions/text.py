@@ -24,6 +24,9 @@ TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # An int field: an optional sign followed by ASCII digits only (leading zeros allowed).
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# A day as yyyyMMdd, yyyy-MM-dd or yyyy/MM/dd in ASCII digits, of the years 0001 to 9999.
+DAY_PATTERN = r"\A(?!0000)([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,6 +64,17 @@ def int32_or_null(token: Column | str) -> Column:
     return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
 
 
+def day_or_null(token: Column | str) -> Column:
+    """The date that ``token`` names in one of three spellings, null if it names none."""
+    t = _col(token)
+    return F.when(t.rlike(DAY_PATTERN), F.regexp_replace(t, DAY_PATTERN, "$1-$3-$4").try_cast("date"))
+
+
+def month_of(day: Column | str) -> Column:
+    """The month of a date as ``yyyy-MM`` text."""
+    return F.substring(_col(day).cast("string"), 1, 7)
+
+
 def plain_int_text(value: Column | str) -> Column:
     """Plain decimal text of an int: no plus sign, no leading zeros."""
     return _col(value).cast("string")

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linejoin.operators.ordering import secondary_sort_order, with_group_position
 from linejoin.operators.skew import (
     BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
@@ -21,6 +22,9 @@ from linejoin.operators.skew import (
 )
 from linejoin.schemas import ORDER_KIND, PRODUCT_KIND, TAGGED_COLUMNS
 
+# Rows of one key that stand together in one row of the grouped table.
+DEFAULT_ROWS_PER_BLOCK = 10_000
+
 
 def tagged_union(parts: Mapping[str, DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
     """UNION ALL of relations with different columns, each row labelled by source.
@@ -43,12 +47,20 @@ def orders_and_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     return tagged_union({ORDER_KIND: orders, PRODUCT_KIND: products}, TAGGED_COLUMNS)
 
 
+def _gathered(order_fields: Sequence[str], product_fields: Sequence[str]) -> list[Column]:
+    """Aggregates that gather a group's order rows and product rows, each sorted, and count them."""
+    found = []
+    for kind, fields, name in ((ORDER_KIND, order_fields, "orders"), (PRODUCT_KIND, product_fields, "products")):
+        rows = F.when(F.col("kind") == kind, F.struct(*[F.col(c) for c in fields]))
+        found.append(F.sort_array(F.collect_list(rows)).alias(name))
+    return [*found, F.count_if(F.col("kind") == ORDER_KIND).alias("n_orders"), F.count_if(F.col("kind") == PRODUCT_KIND).alias("n_products")]
+
+
 def cogroup_by_key(
     tagged: DataFrame,
     key: str = "pid",
     order_fields: Sequence[str] = ("id", "order_date", "num"),
     product_fields: Sequence[str] = ("name", "price"),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Gather, per key present on either side, all its order and product rows.
 
@@ -56,28 +68,33 @@ def cogroup_by_key(
     given fields, sorted ascending, nulls first, empty when a side has none),
     and their sizes ``n_orders`` and ``n_products``. Order rows with a null
     key form one group. ``n_orders * n_products`` is the key's inner-join row
-    count.
+    count. There is always one row per key, so all rows of a key must fit into
+    one; use :func:`cogroup_in_blocks` where they may not.
+    """
+    return tagged.groupBy(key).agg(*_gathered(order_fields, product_fields))
+
 
-    A key with more than ``rows_per_bucket`` order rows would make one array
-    too large for a task, so its orders are split over several rows of the
-    same key, each with at most about ``rows_per_bucket`` orders and all of the
-    key's products. Summed over rows, ``n_orders * n_products`` is still the
-    inner-join row count, and every order row appears exactly once.
+def cogroup_in_blocks(
+    tagged: DataFrame,
+    key: str = "pid",
+    order_fields: Sequence[str] = ("id", "order_date", "num"),
+    product_fields: Sequence[str] = ("name", "price"),
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """:func:`cogroup_by_key` in blocks of a fixed length, for keys with any number of rows.
+
+    A key's rows stand in one sequence, products before orders, each sorted by
+    their fields. Block ``part`` (from 0) holds the next ``rows_per_block`` of
+    them, and only a key's last block is shorter. Put in order of ``part``, the
+    blocks' arrays are those of :func:`cogroup_by_key`. No task holds more of a
+    key than one block at a time.
     """
-    is_order = F.col("kind") == ORDER_KIND
-    is_product = F.col("kind") == PRODUCT_KIND
-    orders = tagged.where(is_order)
-    hot = hot_keys(orders, key, rows_per_bucket)
-    salted = salt_facts(orders, key, hot).unionByName(salt_dimension(tagged.where(is_product), key, hot))
-    order_struct = F.struct(*[F.col(c) for c in order_fields])
-    product_struct = F.struct(*[F.col(c) for c in product_fields])
-    grouped = salted.groupBy(key, BUCKET).agg(
-        F.sort_array(F.collect_list(F.when(is_order, order_struct))).alias("orders"),
-        F.sort_array(F.collect_list(F.when(is_product, product_struct))).alias("products"),
-        F.count_if(is_order).alias("n_orders"),
-        F.count_if(is_product).alias("n_products"),
-    )
-    return grouped.drop(BUCKET)
+    if rows_per_block < 1:
+        raise ValueError("rows_per_block must be at least 1")
+    _, *within_key = secondary_sort_order(key, product_fields, order_fields)
+    placed = with_group_position(tagged, key, within_key, "_place")
+    part = F.floor((F.col("_place") - 1) / rows_per_block).alias("part")
+    return placed.groupBy(key, part).agg(*_gathered(order_fields, product_fields))
 
 
 def carry_first_in_group(

@@ -12,11 +12,12 @@ Broadcasting is only done behind a measured size: :func:`materialize_lookup`
 writes the dimension to the checkpoint folder once, measures its bytes, and
 reports whether it fits under the limit. Beyond the limit the inner and left
 joins fall back to a shuffle join that splits the fact side's hot keys; the
-map-side join refuses to run rather than move the fact side.
+map-side join replicates the dimension in parts, one after the other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from linejoin.session import checkpoint_dir
+from linejoin.session import checkpoint_dir, fresh_dir
 
 # Largest dimension, in measured bytes, that is replicated to every executor.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -33,6 +34,9 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 _ROW_OVERHEAD = 24
 _FIXED_WIDTH = 8
 
+# Parts of a large dimension are planned this much smaller than the limit, as hashes don't deal evenly.
+_PART_MARGIN = 1.25
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -74,10 +78,6 @@ def materialize_lookup(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) ->
     return Lookup(written, int(row["rows"]), int(row["bytes"] or 0), limit)
 
 
-class BroadcastTooLarge(ValueError):
-    """A map-side join was asked for but the dimension exceeds the broadcast limit."""
-
-
 def _select(joined: DataFrame, select: Sequence[str] | None) -> DataFrame:
     return joined if select is None else joined.select(*select)
 
@@ -106,6 +106,21 @@ def salted_join(
     return facts.join(dims, [on, skew.BUCKET], how).drop(skew.BUCKET)
 
 
+def sized_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str,
+    how: str,
+    limit: int = DEFAULT_BROADCAST_LIMIT,
+    rows_per_bucket: int | None = None,
+) -> DataFrame:
+    """Join ``fact`` where it lies if ``dim`` measures under ``limit``, else with its hot keys split."""
+    lookup = materialize_lookup(dim, limit)
+    if lookup.broadcastable:
+        return fact.join(F.broadcast(lookup.df), on=on, how=how)
+    return salted_join(fact, lookup.df, on, how, rows_per_bucket)
+
+
 def inner_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -122,10 +137,7 @@ def inner_join(
     side is joined where it lies; over it, both sides are shuffled with the
     fact side's hot keys split (:func:`salted_join`).
     """
-    lookup = materialize_lookup(dim, limit)
-    if lookup.broadcastable:
-        return _select(fact.join(F.broadcast(lookup.df), on=on, how="inner"), select)
-    return _select(salted_join(fact, lookup.df, on, "inner", rows_per_bucket), select)
+    return _select(sized_join(fact, dim, on, "inner", limit, rows_per_bucket), select)
 
 
 def one_row_per_key(
@@ -170,10 +182,7 @@ def left_lookup_join(
     dimension is broadcast when its measured size is under ``limit``,
     otherwise both sides are shuffled with hot keys split.
     """
-    lookup = materialize_lookup(one_row_per_key(dim, on, order_by), limit)
-    if lookup.broadcastable:
-        return _select(fact.join(F.broadcast(lookup.df), on=on, how="left"), select)
-    return _select(salted_join(fact, lookup.df, on, "left", rows_per_bucket), select)
+    return _select(sized_join(fact, one_row_per_key(dim, on, order_by), on, "left", limit, rows_per_bucket), select)
 
 
 def broadcast_join(
@@ -186,21 +195,39 @@ def broadcast_join(
 ) -> DataFrame:
     """Map-side join: replicate ``dim`` to every executor, leave ``fact`` in place.
 
-    ``how`` is ``'inner'`` or ``'left'``. For a left lookup pass a dimension
-    that already has one row per key. ``dim`` is written once and measured
-    first; past ``limit`` it would not fit executor memory, and since the
-    caller asked for the fact side never to move, :class:`BroadcastTooLarge`
-    is raised instead of silently shuffling.
+    ``how`` is ``'inner'`` or ``'left'``. ``dim`` is written once and measured.
+    Up to ``limit`` bytes it is replicated whole. A larger one is cut into parts
+    under the limit, and ``fact`` is read once per part: the rows that a part
+    gives are written under the checkpoint folder before the next part is
+    replicated, so no executor ever holds more than one.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     lookup = materialize_lookup(dim, limit)
-    if not lookup.broadcastable:
-        raise BroadcastTooLarge(
-            f"dimension measures {lookup.bytes} bytes, over the broadcast limit of {limit}; "
-            "use inner_join or left_lookup_join, which shuffle instead"
-        )
-    return _select(fact.join(F.broadcast(lookup.df), on=on, how=how), select)
+    if lookup.broadcastable:
+        return _select(fact.join(F.broadcast(lookup.df), on=on, how=how), select)
+    path = fresh_dir(fact.sparkSession, "map-side")
+    for joined in joins_by_part(fact, lookup, on, how):
+        _select(joined, select).write.mode("append").parquet(path)
+    return fact.sparkSession.read.parquet(path)
+
+
+def joins_by_part(fact: DataFrame, lookup: Lookup, on: str, how: str) -> list[DataFrame]:
+    """Map-side joins with parts of a dimension that together give the join with all of it.
+
+    For an inner join the dimension's rows are dealt out singly, so one key's
+    many rows may fill several parts. A left join needs all rows of a key to
+    know that there is none; each fact row is joined with its key's part only.
+    """
+    n_parts = math.ceil(lookup.bytes * _PART_MARGIN / lookup.limit)
+
+    def part(value: Column | str) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_parts))
+
+    if how == "inner":
+        dealt = lookup.df.withColumn("_part", part(F.monotonically_increasing_id()))
+        return [fact.join(F.broadcast(dealt.where(F.col("_part") == i).drop("_part")), on) for i in range(n_parts)]
+    return [fact.where(part(on) == i).join(F.broadcast(lookup.df.where(part(on) == i)), on, "left") for i in range(n_parts)]
 
 
 def checked_broadcast(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:

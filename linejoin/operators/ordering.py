@@ -64,6 +64,27 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     return out.select(name, *df.columns)
 
 
+# Neighbouring positions of one group that a join brings together in one task.
+ROWS_PER_STRETCH = 1_000_000
+
+
+def with_group_position(df: DataFrame, group: str, order: Sequence[Column], name: str = "place") -> DataFrame:
+    """Number the rows of every group from 1 on, in the given order within the group.
+
+    All rows are sorted together by ``group`` and ``order``, so a group of any
+    size is spread over tasks; a row's place is its global position less that
+    of its group's first row. That first position reaches the rows stretch by
+    stretch, so no task has to join all rows of a hot group. A null group is a
+    group like any other.
+    """
+    numbered = with_global_position(df, [F.col(group).asc_nulls_first(), *order], "_pos")
+    first, last = (F.floor(edge("_pos") / ROWS_PER_STRETCH) for edge in (F.min, F.max))
+    starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_pos").alias("_start"), F.sequence(first, last).alias("_stretches"))
+    starts = starts.select("_group", "_start", F.explode("_stretches").alias("_stretch"))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.floor(F.col("_pos") / ROWS_PER_STRETCH) == F.col("_stretch"))
+    return numbered.join(starts, same).select(*df.columns, (F.col("_pos") - F.col("_start") + 1).alias(name))
+
+
 def secondary_sort_order(
     key: str = "pid",
     product_fields: Sequence[str] = ("name", "price"),

@@ -15,10 +15,9 @@ Plan, per run:
 
 0. Lines are parsed once and the typed result is written as parquet under
    the checkpoint folder; every later step reads that copy.
-1. One aggregate over all parsed lines (map-side partial aggregation),
-   grouped by pid for product lines and into one null group for all other
-   lines, yields the product dimension and every line count together. It is
-   as small as the product dimension and is checkpointed.
+1. A summary of the parsed lines holds the kept product of every pid and all
+   line counts. It is as small as the product dimension and is checkpointed.
+   Order lines are only counted for it.
 2. Strict mode fails here, before anything is written.
 3. The dimension is written once, measured, and broadcast when it fits; the
    orders are then joined where they lie, with no shuffle, and only the final
@@ -37,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linejoin.functions.text import plain_int_text
-from linejoin.operators.joins import DEFAULT_BROADCAST_LIMIT, checked_broadcast
+from linejoin.operators.joins import DEFAULT_BROADCAST_LIMIT, sized_join
 from linejoin.operators.ordering import with_global_position
 from linejoin.operators.parsing import (
     MalformedInputError,
@@ -63,22 +62,22 @@ def detail_order() -> list[Column]:
 def key_summary(parsed: DataFrame) -> DataFrame:
     """Per product pid: its line count and kept product; one more row for all other lines.
 
-    Grouping only product lines by pid keeps the summary as small as the
-    product dimension, however many distinct pids the orders name. Order and
-    malformed lines fall into the null group, which carries their counts.
-    The aggregate is partial per task, so a hot group costs one row per task.
+    The summary is as small as the product dimension, however many distinct
+    pids the orders name. Choosing a product compares names, which Spark does
+    by sorting; only product lines take part in that. Order and malformed lines
+    are merely counted, in a row without a pid.
     """
-    kind = F.col("kind")
-    is_product = kind == PRODUCT_KIND
-    is_order = kind == ORDER_KIND
-    return parsed.groupBy(F.when(is_product, F.col("pid")).alias("pid")).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(is_product).alias("n_product_lines"),
-        F.count_if(is_order & (F.col("id") != SENTINEL_ID)).alias("n_orders"),
-        F.count_if(is_order & (F.col("id") == SENTINEL_ID)).alias("n_sentinel"),
-        F.count_if(kind.isNull()).alias("n_malformed"),
-        F.min(F.when(is_product, F.struct("name", "price"))).alias("kept"),
+    kind, n = F.col("kind"), F.count(F.lit(1))
+    products = parsed.where(kind == PRODUCT_KIND).groupBy("pid").agg(
+        n.alias("n_lines"), n.alias("n_product_lines"), F.min(F.struct("name", "price")).alias("kept")
     )
+    others = parsed.where(kind.isNull() | (kind != PRODUCT_KIND)).agg(
+        n.alias("n_lines"),
+        F.count_if((kind == ORDER_KIND) & (F.col("id") != SENTINEL_ID)).alias("n_orders"),
+        F.count_if((kind == ORDER_KIND) & (F.col("id") == SENTINEL_ID)).alias("n_sentinel"),
+        F.count_if(kind.isNull()).alias("n_malformed"),
+    ).withColumn("n_product_lines", F.lit(0).cast("long"))
+    return products.unionByName(others, allowMissingColumns=True)
 
 
 def product_dimension(summary: DataFrame) -> DataFrame:
@@ -163,9 +162,8 @@ def order_facts(parsed: DataFrame) -> DataFrame:
 
 
 def enrich(parsed: DataFrame, dimension: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Orders left-joined to the one-per-pid dimension (checked broadcast)."""
-    dim = checked_broadcast(dimension.select("pid", "name", "price"), limit)
-    return order_facts(parsed).join(dim, "pid", "left").select(*DETAIL_COLUMNS)
+    """Orders left-joined to the one-per-pid dimension, which is broadcast when it measures under ``limit``."""
+    return sized_join(order_facts(parsed), dimension.select("pid", "name", "price"), "pid", "left", limit).select(*DETAIL_COLUMNS)
 
 
 def left_join_detail(lines: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
@@ -192,10 +190,11 @@ def materialize_parsed(lines: DataFrame) -> DataFrame:
     again. Only malformed lines keep their text, which is all the quarantine
     needs, so the copy is mostly small typed columns.
     """
-    return _materialize_parsed(lines)[0]
+    return parsed_copy(lines)[0]
 
 
-def _materialize_parsed(lines: DataFrame) -> tuple[DataFrame, str]:
+def parsed_copy(lines: DataFrame) -> tuple[DataFrame, str]:
+    """:func:`materialize_parsed`, also returning the copy's folder so its maker can remove it."""
     parsed = parse_typed_lines(lines)
     slim = parsed.withColumn("line", F.when(F.col("kind").isNull(), F.col("line")))
     return materialize_at(slim, "left-parsed")
@@ -229,7 +228,7 @@ def run_left_join_job(
     check_on_malformed(on_malformed)
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
-    parsed, parsed_path = _materialize_parsed(lines)
+    parsed, parsed_path = parsed_copy(lines)
     try:
         summary = key_summary(parsed).checkpoint(eager=True)
         counts = line_counts(summary).first().asDict()

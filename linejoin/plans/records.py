@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linejoin.operators.grouping import carry_first_in_group as carry_first
 from linejoin.operators.grouping import cogroup_by_key as cogroup
+from linejoin.operators.grouping import cogroup_in_blocks as cogroup_blocks
 from linejoin.operators.grouping import orders_and_products
 from linejoin.operators.joins import broadcast_join, checked_broadcast, inner_join, left_lookup_join, one_row_per_key
 from linejoin.operators.ordering import secondary_sort_order, text_key_order, with_global_position
@@ -89,6 +90,11 @@ def cogroup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cogroup_in_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same arrays in blocks of at most 10,000 rows per pid, so a hot pid needs no row of its own size."""
+    return cogroup_blocks(tagged_union(spark, tables_dir)).select("pid", "part", "orders", "products", "n_orders", "n_products")
+
+
 def carry_first_in_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The left lookup computed in one window pass over the mixed table."""
     return carry_first(tagged_union(spark, tables_dir), "pid", KEEP_ORDER, KEEP_ORDER, DETAIL_COLUMNS)

@@ -1,6 +1,6 @@
 """Output sinks: delimited text, key-sharded exports and SQL tables over text."""
 
-from linejoin.sinks.table import drop_text_table, register_text_table
+from linejoin.sinks.table import drop_text_table, register_text_table, write_table_by
 from linejoin.sinks.text import (
     key_tab_line,
     shard_of,

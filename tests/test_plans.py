@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from linejoin.operators.joins import BroadcastTooLarge, broadcast_join
+from linejoin.operators.joins import broadcast_join, joins_by_part, materialize_lookup, one_row_per_key
 from linejoin.operators.routing import route_by_path
 from linejoin.plans import records
+from linejoin.schemas import DETAIL_COLUMNS, KEEP_ORDER
 from linejoin.sources.lines import scan_text_dir
+from linejoin.sources.records import read_orders, read_products
+from tests.oracle import assert_same_rows, spark_rows
 from tests.text_fixtures import make_input, write_lines
 
 
@@ -23,11 +26,18 @@ def test_map_side_joins_never_shuffle_the_orders(spark, small_dir, query):
     assert "SortMergeJoin" not in text
 
 
-def test_map_side_join_refuses_an_oversized_dimension(spark, small_dir):
-    orders = spark.read.parquet(f"{small_dir}/order_records.parquet")
-    products = spark.read.parquet(f"{small_dir}/product_records.parquet")
-    with pytest.raises(BroadcastTooLarge):
-        broadcast_join(orders, products, "pid", limit=10)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_map_side_join_in_parts_gives_equal_rows_without_a_shuffle(spark, odd_dir, how):
+    orders, products = read_orders(spark, odd_dir), read_products(spark, odd_dir)
+    products = products if how == "inner" else one_row_per_key(products, "pid", KEEP_ORDER)
+    lookup = materialize_lookup(products, limit=20_000)
+    parts = joins_by_part(orders, lookup, "pid", how)
+    assert len(parts) > 2
+    for part in parts:
+        text = plan(part)
+        assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
+    whole = broadcast_join(orders, products, "pid", how, DETAIL_COLUMNS)
+    assert_same_rows(spark_rows(broadcast_join(orders, products, "pid", how, DETAIL_COLUMNS, limit=20_000)), spark_rows(whole))
 
 
 def test_no_python_in_the_join_plans(spark, small_dir):

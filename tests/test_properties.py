@@ -47,7 +47,7 @@ def test_inner_join_size_is_the_sum_of_fanouts(spark, orders, products):
     joined = inner_join(o, p, "pid", select=DETAIL_COLUMNS)
     fanout = join_fanout_per_key(o, p).agg(F.coalesce(F.sum("n_pairs"), F.lit(0))).first()[0]
     assert joined.count() == fanout
-    grouped = cogroup_by_key(orders_and_products(o, p), rows_per_bucket=4)
+    grouped = cogroup_by_key(orders_and_products(o, p))
     pairs = grouped.agg(F.coalesce(F.sum(F.col("n_orders") * F.col("n_products")), F.lit(0))).first()[0]
     assert pairs == fanout
     salted = inner_join(o, p, "pid", select=DETAIL_COLUMNS, limit=1, rows_per_bucket=3)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from linejoin.operators.grouping import carry_first_in_group, cogroup_by_key, orders_and_products
+from linejoin.operators.grouping import carry_first_in_group, cogroup_by_key, cogroup_in_blocks, orders_and_products
 from linejoin.operators.joins import inner_join, left_lookup_join, salted_join
 from linejoin.operators.skew import BUCKET, hot_keys, salt_dimension, salt_facts
 from linejoin.schemas import DETAIL_COLUMNS, KEEP_ORDER
@@ -78,19 +79,19 @@ def test_carry_first_with_split_keys_equals_left_lookup(spark):
         assert_same_rows(spark_rows(carried), spark_rows(expected))
 
 
-def test_cogroup_with_split_keys_keeps_every_row_once(spark):
+@pytest.mark.parametrize("rows_per_block", [1, 10, 1000])
+def test_blocks_of_a_key_add_up_to_its_one_row(spark, rows_per_block):
     orders, products = skewed(spark)
     tagged = orders_and_products(orders, products)
-    whole = cogroup_by_key(tagged)
-    split = cogroup_by_key(tagged, rows_per_bucket=10)
-    assert whole.count() == whole.select("pid").distinct().count()
-    assert split.where(F.col("pid") == 7).count() == 10
-    pairs = orders.join(products, "pid").count()
-    for grouped in (whole, split):
-        totals = grouped.agg(
-            F.sum("n_orders").alias("o"), F.sum(F.col("n_orders") * F.col("n_products")).alias("pairs")
-        ).first()
-        assert totals["o"] == orders.count() and totals["pairs"] == pairs
-        assert all(r["n_orders"] == len(r["orders"]) for r in grouped.collect())
-    seven = whole.where(F.col("pid") == 7).first()
-    assert [p["name"] for p in seven["products"]] == ["Lamp", "lamp", "lamp"]
+    whole = {r["pid"]: r for r in cogroup_by_key(tagged).collect()}
+    parts = cogroup_in_blocks(tagged, rows_per_block=rows_per_block).orderBy("part").collect()
+    assert len(whole) == tagged.select("pid").distinct().count()
+    assert sum(r["n_orders"] * r["n_products"] for r in whole.values() if r["pid"] is not None) == orders.join(products, "pid").count()
+    for pid, row in whole.items():
+        own = [p for p in parts if p["pid"] == pid]
+        assert [p["part"] for p in own] == list(range(len(own)))
+        assert all(p["n_orders"] + p["n_products"] == rows_per_block for p in own[:-1])
+        for side in ("orders", "products"):
+            assert [x for p in own for x in p[side]] == row[side]
+            assert sum(p[f"n_{side}"] for p in own) == row[f"n_{side}"] == len(row[side])
+    assert [p["name"] for p in whole[7]["products"]] == ["Lamp", "lamp", "lamp"]
