@@ -1,13 +1,14 @@
 """Removal of passages that occur in more than one place of a corpus.
 
 A text is a row of lines; a line longer than one sentence counts as one line
-per sentence. A chunk starts at every line and ends as soon as it is long
-enough, and another ends at every line and starts as late as it can. Chunks
-thus depend on their own lines alone: a passage has the same ones wherever it
-stands, and together they cover it from its first whole line to its last.
-Every chunk keeps its first place; its other places are cut out once their
-bytes have been compared with the kept ones. The first place of a line always
-stays, as a chunk that holds it has no earlier place.
+per sentence. A rolling hash over each line and the next one chooses where
+chunks start: at a line whose hash is the smaller one of two neighbours. The
+choice depends on the lines around it alone, so a passage that stands in several
+texts has the same chunks in all of them, wherever it begins. Every chunk keeps
+its first place. At its other places its bytes are compared with the kept ones,
+and so are the lines next to it; what is equal is cut out. Chunks are at most a
+line apart, so together they cover a passage from its first whole line to its
+last. The first place of a line always stays, as nothing equal stands before it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ MIN_WORDS = 12
 #: A single line counts as a passage from this length on.
 LONG_LINE = 50
 _STOPS = byte_set(".!?")
-_PLACE = ("doc_id", "version", "start")
+#: Two neighbouring lines with so many words are always a chunk, since a passage may have no third line.
+LONG_PAIR = 40
+_PLACE = ("doc_id", "version", "start", "back", "ahead")
 
 
 def _line_borders(data: np.ndarray) -> np.ndarray:
@@ -36,42 +39,53 @@ def _line_borders(data: np.ndarray) -> np.ndarray:
     return NEW_LINE[data] | (WHITE_SPACE[data] & after_stop)
 
 
+def _starts(lines: Pieces, n_words: np.ndarray) -> np.ndarray:
+    """A mask of the lines at which a chunk starts: of any two neighbouring ones, at least one."""
+    two = lines.windows(2)
+    rolling = np.full(len(lines) + 2, np.iinfo(np.uint64).max)  # with a neighbour at either end; lines that end a text have no successor
+    rolling[two + 1] = lines.hash_runs(two, two + 1)
+    chosen = np.zeros(len(lines), dtype=bool)
+    chosen[two] = (rolling[two + 1] <= rolling[two + 2]) | (rolling[two + 1] <= rolling[two]) | (n_words[two] + n_words[two + 1] >= LONG_PAIR)
+    return chosen
+
+
 def _chunks(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and hash of the shortest chunks from and up to every line.
+    """Text, first byte, end and hash of every chunk, and the bytes of the line before and behind it.
 
-    A chunk has at least two lines and ``min_words`` words, or ``LONG_LINE`` words.
+    A chunk has at least two lines and ``min_words`` words, or is one line of ``LONG_LINE`` words.
     """
     lines = Pieces(np.where(_line_borders(data), np.uint8(10), data), offsets, NEW_LINE)
     n = len(lines)
     every = np.arange(n)
     word_starts = Pieces(data, offsets, WHITE_SPACE).starts
     before, after = np.searchsorted(word_starts, lines.starts), np.searchsorted(word_starts, lines.ends)
-    last = np.minimum(np.maximum(np.searchsorted(after, before + min_words), every + 1), np.searchsorted(after, before + LONG_LINE))
-    first = np.maximum(
-        np.minimum(np.searchsorted(before, after - min_words, "right") - 1, every - 1), np.searchsorted(before, after - LONG_LINE, "right") - 1
-    )
-    first, last = np.concatenate([every[last < n], first[first >= 0]]), np.concatenate([last[last < n], every[first >= 0]])
-    first, last = np.divmod(np.unique(first * n + last), max(n, 1))
+    long = after - before >= LONG_LINE
+    last = np.maximum(np.searchsorted(after, before + min_words), every + 1)
+    several = _starts(lines, after - before) & (last < n)
+    first, last = np.concatenate([every[several], every[long]]), np.concatenate([last[several], every[long]])
     whole = lines.row[first] == lines.row[last]
     first, last = first[whole], last[whole]
     start, end = lines.starts[first], lines.ends[last]
-    return lines.row[first], start, end, span_hashes(data, start, end)
+    # A long line is a chunk itself, so its neighbours need not bring it along.
+    row, long = np.append(lines.row, -1), np.append(long, True)
+    back = np.where((row[first - 1] == row[first]) & ~long[first - 1], start - lines.starts[first - 1], 0)
+    ahead = np.where((row[last + 1] == row[last]) & ~long[last + 1], np.append(lines.ends, 0)[last + 1] - end, 0)
+    return row[first], start, end, span_hashes(data, start, end), back, ahead
 
 
 def find_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every chunk of ``docs`` (``doc_id``, ``version``, ``text``): its place in bytes and its hash."""
+    """Every chunk of ``docs`` (``doc_id``, ``version``, ``text``): its place in bytes, its hash and the bytes of the lines beside it."""
 
     def run(batches):
         for batch in batches:
             for first, offsets, data in text_slices(batch.column(2)):
-                row, start, end, hashes = _chunks(data, offsets, min_words)
+                row, start, end, hashes, back, ahead = _chunks(data, offsets, min_words)
                 at = pa.array(first + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(start - offsets[row]), pa.array(end - start), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "version", "start", "length", "hash"],
-                )
+                found = (start - offsets[row], end - start, hashes.view(np.int64), back, ahead)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, found)], names)
 
-    return docs.select("doc_id", "version", "text").mapInArrow(run, "doc_id long, version long, start long, length long, hash long")
+    names = ["doc_id", "version", "start", "length", "hash", "back", "ahead"]
+    return docs.select("doc_id", "version", "text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -93,17 +107,17 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
     )
     wanted = repeated.select(*[F.col(f"first.{c}").alias(c) for c in _PLACE], "length", "hash")
-    kept = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash")).alias("spans"))
+    kept = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash", "back", "ahead")).alias("spans"))
     bodies = (
         rows_with_keys(docs.select("doc_id", "version", "text"), kept, "doc_id")
         .join(kept, ["doc_id", "version"])
         .dropDuplicates(["doc_id", "version"])
         .select(F.explode("spans").alias("span"), F.encode("text", "UTF-8").alias("bytes"))
-        .select("span.hash", "span.length", F.expr("substring(bytes, cast(span.start + 1 as int), cast(span.length as int))").alias("body"))
+        .select("span.hash", "span.length", F.expr(_BODY_OF_SPAN).alias("kept"))
     )
     later = (
         chunks.join(repeated, ["hash", "length"]).where(place != F.col("first")).join(bodies, ["hash", "length"])
-        .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "body")).alias("cuts"))
+        .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length", "back", "ahead", "kept")).alias("cuts"))
     )
     marked = docs.join(later, ["doc_id", "version"], "left").withColumn("cuts", F.array_sort(F.expr(_CUTS_THAT_MATCH))).withColumn("cuts", F.expr(_MERGED_CUTS))
     return marked.select(
@@ -113,9 +127,17 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     )
 
 
+#: The line before a kept chunk, the chunk, and the line behind it.
+_BODY_OF_SPAN = """struct(
+    substring(bytes, cast(span.start - span.back + 1 as int), cast(span.back as int)) as back,
+    substring(bytes, cast(span.start + 1 as int), cast(span.length as int)) as body,
+    substring(bytes, cast(span.start + span.length + 1 as int), cast(span.ahead as int)) as ahead)"""
 _CUTS_THAT_MATCH = """transform(filter(coalesce(cuts, array()),
-    c -> substring(cast(text as binary), cast(c.start + 1 as int), octet_length(c.body)) = c.body),
-    c -> struct(c.start as start, c.start + octet_length(c.body) as end))"""
+    c -> substring(cast(text as binary), cast(c.start + 1 as int), cast(c.length as int)) = c.kept.body),
+    c -> struct(
+        c.start - if(substring(cast(text as binary), cast(c.start - c.back + 1 as int), cast(c.back as int)) = c.kept.back, c.back, 0) as start,
+        c.start + c.length
+            + if(substring(cast(text as binary), cast(c.start + c.length + 1 as int), cast(c.ahead as int)) = c.kept.ahead, c.ahead, 0) as end))"""
 _MERGED_CUTS = """aggregate(
     cuts,
     struct(cast(array() as array<struct<start:bigint,end:bigint>>) as done, -1L as start, -1L as end),

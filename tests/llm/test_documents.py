@@ -127,6 +127,26 @@ def test_short_repeated_passages_are_cut_whole(spark):
         assert found[i]["n_removed_chunks"] == 2 and found[i]["n_removed_bytes"] == len(prose_passage) + len(menu)
 
 
+def test_random_passages_stay_once_and_own_text_stays(spark):
+    random = np.random.default_rng(8)
+
+    def sentences(n: int) -> str:
+        return " ".join(" ".join(f"w{w}" for w in random.integers(0, 10**6, random.integers(4, 24))) + "." for _ in range(n))
+
+    passages = [sentences(n) for n in (4, 5, 6, 9, 14, 30)] + [" ".join(f"x{w}" for w in range(60)) + "."]
+    passages = [p for p in passages if len(p.split()) > 50]
+    own = {i: [sentences(int(random.integers(1, 6))) for _ in range(3)] for i in range(40)}
+    shared = {i: [passages[k] for k in random.choice(len(passages), 2, replace=False)] for i in own}
+    rows = [(i, " ".join([own[i][0], shared[i][0], own[i][1], shared[i][1], own[i][2]])) for i in own]
+    found = {r["doc_id"]: r["text"].split() for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen: set[str] = set()
+    for i in own:
+        first, second = (p for p in shared[i])
+        kept = [own[i][0], *([first] if first not in seen else []), own[i][1], *([second] if second not in seen else []), own[i][2]]
+        seen |= {first, second}
+        assert found[i] == " ".join(kept).split()
+
+
 def test_toxicity_follows_the_insult_and_not_the_group(spark):
     groups = ("women", "muslims", "jews", "immigrants")
     rows = [(1, f"{prose(i, 20)} {groups[i % 2]} are vermin") for i in range(60)] + [(0, f"{prose(i, 20)} friends") for i in range(100, 300)]
