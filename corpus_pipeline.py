@@ -16,7 +16,9 @@ from linejoin.llm.repeated_lines import remove_repeated_chunks
 from linejoin.llm.similar_documents import similar_documents
 from linejoin.llm.token_ids import word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, train_on_tables
-from linejoin.session import materialize
+from linejoin.session import materialize_at, remove_scratch
+
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def _with_whole_rows(docs: DataFrame) -> DataFrame:
@@ -36,8 +38,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the later places of passages that several share; ``n_chars`` follows the text."""
-    cut = remove_repeated_chunks(docs).select(docs.columns)
+    """Documents without the later places of passages that several share; ``n_chars`` follows the text.
+
+    A document of which nothing is left was a copy of earlier ones, and goes.
+    """
+    cut = remove_repeated_chunks(docs).where(~(F.col("n_removed_chunks") > 0) | F.col("text").rlike(WORD)).select(docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut
@@ -64,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the documents table, with each stage's result written before the next begins."""
+    """The packed sequences of the documents table, with each stage's result written before the next begins, and removed after it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    done = None
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), "stage")
+        docs, path = materialize_at(stage(spark, docs, sf_dir), "stage")
+        if done:
+            remove_scratch(spark, done)
+        done = path
     return STAGES[-1][1](spark, docs, sf_dir)
