@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linejoin.llm.key_filter import rows_with_keys
 from linejoin.llm.textbytes import NEW_LINE, WHITE_SPACE, Pieces, byte_set, span_hashes, text_slices
-from linejoin.session import materialize
+from linejoin.session import materialize, materialize_at, remove_scratch
 
 #: Shorter chunks are phrases that many texts share by right, such as a licence line.
 MIN_WORDS = 12
@@ -101,10 +101,13 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     made = ("n_removed_chunks", "n_removed_bytes", "version", "cuts")
     docs = docs.drop(*made).withColumn("version", F.xxhash64("text"))
-    chunks = materialize(find_chunks(docs.where("doc_id is not null"), min_words), "chunks")
+    every, path = materialize_at(find_chunks(docs.where("doc_id is not null"), min_words), "chunks")
+    often = every.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    chunks = materialize(rows_with_keys(every, often, "hash"), "repeated-chunks")  # most chunks stand in one place only
+    remove_scratch(docs.sparkSession, path)
     place = F.struct(*_PLACE)
-    repeated = (
-        chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    repeated = materialize(
+        chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "kept-chunks"
     )
     wanted = repeated.select(*[F.col(f"first.{c}").alias(c) for c in _PLACE], "length", "hash")
     kept = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash", "back", "ahead")).alias("spans"))
