@@ -106,20 +106,18 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     chunks = materialize(rows_with_keys(every, often, "hash"), "repeated-chunks")  # most chunks stand in one place only
     remove_scratch(docs.sparkSession, path)
     place = F.struct(*_PLACE)
-    repeated = materialize(
-        chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "kept-chunks"
-    )
+    repeated = chunks.groupBy("hash", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     wanted = repeated.select(*[F.col(f"first.{c}").alias(c) for c in _PLACE], "length", "hash")
-    kept = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash", "back", "ahead")).alias("spans"))
+    kept = materialize(wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length", "hash", "back", "ahead")).alias("spans")), "kept-chunks")
     bodies = (
         rows_with_keys(docs.select("doc_id", "version", "text"), kept, "doc_id")
         .join(kept, ["doc_id", "version"])
         .dropDuplicates(["doc_id", "version"])
-        .select(F.explode("spans").alias("span"), F.encode("text", "UTF-8").alias("bytes"))
-        .select("span.hash", "span.length", F.expr(_BODY_OF_SPAN).alias("kept"))
+        .select("doc_id", "version", F.explode("spans").alias("span"), F.encode("text", "UTF-8").alias("bytes"))
+        .select("span.hash", "span.length", F.struct("doc_id", "version", "span.start").alias("first"), F.expr(_BODY_OF_SPAN).alias("kept"))
     )
     later = (
-        chunks.join(repeated, ["hash", "length"]).where(place != F.col("first")).join(bodies, ["hash", "length"])
+        chunks.join(bodies, ["hash", "length"]).where(F.struct("doc_id", "version", "start") != F.col("first"))
         .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length", "back", "ahead", "kept")).alias("cuts"))
     )
     marked = docs.join(later, ["doc_id", "version"], "left").withColumn("cuts", F.array_sort(F.expr(_CUTS_THAT_MATCH))).withColumn("cuts", F.expr(_MERGED_CUTS))

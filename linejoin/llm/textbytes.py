@@ -175,20 +175,25 @@ def map_text(
     """``docs``' ``carry`` columns beside the columns that ``compute`` makes of each batch of texts.
 
     ``made`` names and types the new columns (``"n_words long, score double"``).
-    A carried column of the same name gives way to the new one.
+    A carried column of the same name gives way to the new one. ``text`` may
+    name a field of a carried struct (``"document.text"``), which is then not
+    sent to Python a second time.
     """
     new = StructType.fromDDL(made)
     carried = [c for c in carry if c.lower() not in {f.name.lower() for f in new}]
     schema = StructType([docs.schema[c] for c in carried] + list(new))
     types = [_arrow_types[f.dataType.simpleString()] for f in new]
     names = [f.name for f in schema]
+    outer, _, inner = text.partition(".")
+    within = carried.index(outer) if inner and outer in carried else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fresh = [a.cast(t) for a, t in zip(compute(batch.column(len(carried))), types, strict=True)]
+            column = batch.column(len(carried)) if within is None else batch.column(within).field(inner)
+            fresh = [a.cast(t) for a, t in zip(compute(column), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(carried))] + fresh, names)
 
-    source = docs.select(*[docs[f"`{c}`"] for c in carried], docs[text].alias("text of this row"))
+    source = docs.select(*[docs[f"`{c}`"] for c in carried], *([docs[text].alias("text of this row")] if within is None else []))
     return source.mapInArrow(run, schema)
 
 
