@@ -23,18 +23,18 @@ WORD = r"[^\x20\x09-\x0D]"
 
 def _with_whole_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with each row held in one column, so that no measure takes the name of a column of theirs."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity classifier lets pass; empty and null texts do."""
-    scored = score_toxicity(_with_whole_rows(docs), train_on_tables(spark, sf_dir), ["document"])
+    scored = score_toxicity(_with_whole_rows(docs), train_on_tables(spark, sf_dir), ["document"], "document.text")
     return scored.where("predicted = 0").select("document.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules; empty and null texts fail."""
-    return measure_quality(_with_whole_rows(docs), ["document"]).where("kept").select("document.*")
+    return measure_quality(_with_whole_rows(docs), ["document"], "document.text").where("kept").select("document.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
