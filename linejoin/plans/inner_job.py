@@ -39,7 +39,7 @@ from linejoin.operators.parsing import (
 from linejoin.operators.profiling import key_counts
 from linejoin.operators.routing import path_kind, route_by_path, routing_column
 from linejoin.schemas import DETAIL_COLUMNS, ORDER_KIND, PRODUCT_KIND
-from linejoin.session import fresh_dir, path_exists
+from linejoin.session import fresh_dir, materialize, path_exists
 from linejoin.sinks.text import key_tab_line
 from linejoin.sources.lines import read_line_tables
 
@@ -111,7 +111,7 @@ def run_counts(lines: DataFrame, match_on: str = "file_path", limit: int = DEFAU
 
 @dataclass(frozen=True)
 class InnerJoinRun:
-    """What a run of the inner join job wrote, and its pairs as a lazy DataFrame."""
+    """What a run of the inner join job wrote, and its pairs as they were joined."""
 
     output_path: str
     quarantine_path: str | None
@@ -150,7 +150,8 @@ def run_inner_join_job(
         n_malformed = fields.where(~F.col("well_formed")).count()
     if on_malformed == "fail" and n_malformed:
         raise MalformedInputError(f"{n_malformed} routed lines have too few fields")
-    pairs = inner_pairs(fields, broadcast_limit)
+    # The sort samples its input before it reads it, and the caller gets the pairs too: join once for all three.
+    pairs = materialize(inner_pairs(fields, broadcast_limit), "pairs")
     out = total_sort(pairs.select("pid", inner_line().alias("line")), output_order()).select(
         F.col("line").alias("value")
     )
