@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from linejoin.session import checkpoint_dir, fresh_dir
 
@@ -54,18 +54,21 @@ class Lookup:
 
 def estimated_bytes(df: DataFrame) -> Column:
     """Aggregate expression: approximate in-memory bytes of ``df``'s rows."""
-    parts = [F.lit(_ROW_OVERHEAD)]
+    total = F.lit(_ROW_OVERHEAD)
     for field in df.schema.fields:
-        if isinstance(field.dataType, StringType):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
-            parts.append(F.lit(_FIXED_WIDTH))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
+        total = total + _value_bytes(F.col(field.name), field.dataType)
     return F.sum(total.cast("long"))
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    total = F.lit(_FIXED_WIDTH)
+    for field in kind.fields if isinstance(kind, StructType) else ():
+        total = total + _value_bytes(value.getField(field.name), field.dataType)
+    return total
+
+
 def materialize_lookup(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> Lookup:
     """Write ``dim`` to the checkpoint folder and measure it.
 

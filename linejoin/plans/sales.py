@@ -6,11 +6,15 @@ out after order rows have been added up. Money is counted in exact decimals.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linejoin.functions.text import day_or_null, month_of
 from linejoin.operators.joins import DEFAULT_BROADCAST_LIMIT, left_lookup_join, one_row_per_key, sized_join
+from linejoin.operators.ordering import with_global_position
+from linejoin.operators.running import TOTAL, with_earlier
 from linejoin.plans.left_job import key_summary, order_facts, parsed_copy, product_dimension
 from linejoin.schemas import KEEP_ORDER, SENTINEL_ID
 from linejoin.session import materialize, remove_scratch
@@ -60,6 +64,43 @@ def monthly_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         remove_scratch(spark, copy)
 
 
+# A product is in class A or B if those before it have less than this many percent of all revenue.
+CLASS_LIMITS = {"A": 80, "B": 95}
+
+
+def revenue_classes(parsed: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Products by revenue, highest first, with the running revenue and a class, from parsed lines.
+
+    The product that crosses a limit still belongs to the better class.
+    Revenues of 0 or less are in class C and count in no sum. Places and
+    running sums are found in blocks, so no task has to hold all products.
+    """
+    sold = order_facts(parsed).groupBy("pid").agg(F.sum("num").alias("units"))
+    products = product_dimension(key_summary(parsed)).select("pid", "name", "price")
+    revenue = (F.col("price").cast("decimal(10,0)") * F.col("units").cast("decimal(19,0)")).cast(MONEY).alias("revenue")
+    earned = sized_join(sold, products, "pid", "inner", limit).select("pid", "name", revenue)
+    counted = F.greatest(F.col("revenue"), F.lit(0)).cast(MONEY).alias("counted")
+    placed = materialize(
+        with_global_position(earned, [F.desc("revenue"), F.col("pid")], "place").select("*", counted, F.lit("all").alias("group")), "revenue"
+    )
+    total = int(placed.agg(F.sum("counted")).first()[0] or 0)
+    ranked = with_earlier(placed, "group", "place", {"before": (TOTAL, "counted")})
+    label = F.lit("C")
+    for name, percent in reversed(CLASS_LIMITS.items()):
+        reached = F.lit(Decimal(-(-total * percent // 100)))  # whole numbers below the limit lie below it rounded up
+        label = F.when((F.col("revenue") > 0) & (F.col("before") < reached), name).otherwise(label)
+    return ranked.select("pid", "name", "revenue", "place", (F.col("before") + F.col("counted")).cast(MONEY).alias("running"), label.alias("class"))
+
+
+def revenue_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue classes from the landed lines, which are parsed once."""
+    parsed, copy = parsed_copy(read_line_tables(spark, tables_dir))
+    try:
+        return revenue_classes(parsed)
+    finally:
+        remove_scratch(spark, copy)
+
+
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, products, units and amount of every order, and how many of its rows have no price or number.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from linejoin.operators.parsing import parse_typed_lines
 from linejoin.plans.audits import disagreements, late_lines
 from linejoin.plans.backfill import run_backfill_job
-from linejoin.plans.sales import bought_together, monthly_sales
+from linejoin.plans.resent import run_resent_orders_job
+from linejoin.plans.sales import bought_together, monthly_sales, revenue_classes
 from linejoin.plans.tables import publish_by_month
 from linejoin.schemas import LINE_SCHEMA
 from linejoin.sources.lines import scan_text_dir
@@ -100,6 +101,23 @@ def test_repairs_change_only_lines_that_miss_a_known_product(spark, scratch_dir,
     assert len(list(Path(scratch_dir).iterdir())) == 1
 
 
+@pytest.mark.parametrize("limit", [1, 1 << 20])
+def test_resent_orders_stay_once_and_their_copies_are_kept_apart(spark, scratch_dir, limit):
+    files = {"b": ["1 d 7 2", "2 d 7 2", "-1 d 7 2"], "a": ["3 d 7 2", " +1  d 007 2", "1 D 7 2", "1 d 7 2"]}
+    clean, surplus = (os.path.join(scratch_dir, name) for name in ("clean", "surplus"))
+    found = run_resent_orders_job(spark, lines_of(spark, files), clean, surplus, limit).collect()
+    assert sorted(map(tuple, found)) == [(1, "D", 7, 2, 1, 1, "a", 3), (1, "d", 7, 2, 3, 2, "a", 2), (2, "d", 7, 2, 1, 1, "b", 2), (3, "d", 7, 2, 1, 1, "a", 1)]
+    apart = spark.read.parquet(surplus).select("file_path", "line_no", "id", "order_date").collect()
+    assert sorted(map(tuple, apart)) == [("a", 4, 1, "d"), ("b", 1, 1, "d")]
+
+
+def test_the_product_that_crosses_a_limit_is_in_the_better_class(spark):
+    revenues = {1: 79, 2: 1, 3: 15, 4: 5, 5: 0, 6: -3}
+    lines = [f"{pid} p{pid} 1" for pid in revenues] + [f"1 d {pid} {num}" for pid, num in revenues.items()] + ["1 d 77 9"]
+    found = revenue_classes(parse_typed_lines(lines_of(spark, {"a": lines}))).orderBy("place").collect()
+    assert [(r["pid"], r["running"], r["class"]) for r in found] == [(1, 79, "A"), (3, 94, "A"), (4, 99, "B"), (2, 100, "C"), (5, 100, "C"), (6, 100, "C")]
+
+
 def test_pairs_count_orders_and_not_rows(spark):
     orders = [(1, 7), (1, 7), (1, 8), (1, None), (2, 8), (2, 7), (3, 9), (3, 7), (4, 9), (-1, 8), (-1, 9), (5, None)]
     found = bought_together(spark.createDataFrame(orders, "id int, pid int")).collect()
