@@ -26,10 +26,14 @@ END_ID = 2
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold. Gaps shorter than ``smallest_cut`` are padded, not filled with a piece."""
+    """What one sequence may hold. Gaps shorter than ``smallest_cut`` are padded, not filled with a piece.
+
+    As every example has a token at least, the default number of segments
+    leaves no sequence unfilled, however short the examples are.
+    """
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
     smallest_cut: int = 32
 
@@ -127,11 +131,14 @@ class _Packer:
         return [doc_id, start, pa.array(np.diff(ends) // 4, pa.int64()), binary, doc_tokens, sequence, offset]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), end_id: int = END_ID, prompt_tokens: str | None = None
+) -> DataFrame:
     """Every piece of every document of ``docs`` (``doc_id``, ``text``) with its sequence and its place there.
 
-    A document's tokens are its text's ids and ``end_id``; all but the first
-    bear loss. ``ids`` holds a piece's ids as little-endian 32-bit numbers. A
+    A document's tokens are its text's ids and ``end_id``. The first of them bear
+    no loss: as many as the column ``prompt_tokens`` says, or one where it is
+    null or not given. ``ids`` holds a piece's ids as little-endian 32-bit numbers. A
     null or empty text is its end id alone; repeated rows are packed each; rows
     without a doc_id are packed under null. Sequences are filled to the token
     limit but for gaps under ``limits.smallest_cut``; the last ones of a task
@@ -143,17 +150,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
         packer = _Packer(limits, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
-            keys = batch.column(0).to_pylist()
+            keys, prompts = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for first, offsets, data in text_slices(batch.column(1)):
                 ids, borders = encoder.encode(offsets, data, end_id)
-                packer.add([(keys[first + i], ids[borders[i] : borders[i + 1]], 1) for i in range(len(borders) - 1)])
+                packer.add([(keys[first + i], ids[borders[i] : borders[i + 1]], prompts[first + i]) for i in range(len(borders) - 1)])
                 packer.pack(keep_tokens=64 * limits.tokens)
                 yield pa.RecordBatch.from_arrays(packer.take(), names)
         packer.pack(keep_tokens=0)
         yield pa.RecordBatch.from_arrays(packer.take(), names)
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    prompt = F.greatest(F.coalesce(F.col(prompt_tokens), F.lit(1)), F.lit(0)) if prompt_tokens else F.lit(1)
+    return docs.select(F.col("doc_id").cast("long"), "text", prompt.cast("long").alias("prompt")).mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

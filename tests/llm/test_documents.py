@@ -97,6 +97,34 @@ def test_packed_pieces_hold_every_token_once(docs):
         assert [o for o, _, _ in own] == [sum(n for _, n, _ in own[:i]) for i in range(len(own))]
 
 
+def test_short_texts_leave_little_padding(spark):
+    table = spark.range(6000).selectExpr("id as doc_id", "'a b c' as text").coalesce(1)
+    lengths = [r["n"] for r in pack_documents(table, word_tokenizer_path()).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert sum(lengths) == 6000 * 4
+    assert sum(4096 - n for n in lengths if n & (n - 1)) < 0.01 * sum(lengths)
+
+
+def test_answers_share_sequences_by_their_tokens_that_bear_loss(spark):
+    rows = [(i, "a " * 39, 39 if i % 2 else 0) for i in range(200)]  # prompts without an answer, and answers without a prompt
+    table = spark.createDataFrame(rows, "doc_id long, text string, asked int").coalesce(1)
+    limits = Limits(tokens=400, loss_tokens=210)
+    pieces = pack_documents(table, word_tokenizer_path(), limits, prompt_tokens="asked").collect()
+    loss, tokens = {}, {}
+    for r in pieces:
+        bears = max(0, r["start"] + r["length"] - max(r["start"], rows[r["doc_id"]][2]))
+        loss[r["sequence_id"]] = loss.get(r["sequence_id"], 0) + bears
+        tokens[r["sequence_id"]] = tokens.get(r["sequence_id"], 0) + r["length"]
+    assert sum(tokens.values()) == 200 * 40 and max(loss.values()) <= 210
+    assert max(tokens.values()) > 380  # prompts fill the room that answers may not take
+
+
+def test_text_outside_the_compression_bands_goes(spark):
+    random = np.random.default_rng(2)
+    noise = " ".join("".join(chr(33 + c) for c in random.integers(0, 90, 12)) for _ in range(300))
+    bands = {r["doc_id"]: r for r in measure_quality(spark.createDataFrame([(1, noise)], "doc_id long, text string"), ["doc_id"]).collect()}
+    assert not bands[1]["base_failed"] and not bands[1]["in_band"] and not bands[1]["kept"]
+
+
 def test_histogram_answers_every_limit(docs):
     lengths = count_tokens(docs, word_tokenizer_path(), ["doc_id", "n_words"])
     every = [r["n_tokens"] for r in lengths.collect()]
