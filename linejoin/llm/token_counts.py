@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linejoin.llm.textbytes import map_text, text_slices
 from linejoin.llm.token_ids import word_encoder, word_tokenizer_path
+from linejoin.session import materialize
 
 #: Lengths are summed up in blocks, so no task needs the whole histogram.
 BLOCK = 4096
@@ -39,10 +40,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     is the corpus total when every longer document is cut to this length.
     An empty input gives no rows; null lengths are left out.
     """
-    counts = (
-        lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
-        .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
-    )
+    counts = materialize(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "lengths")
+    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))  # read twice below, where the texts are not read again
     tokens = F.col("n_tokens") * F.col("n_docs")
     down = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
