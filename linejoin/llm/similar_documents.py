@@ -70,15 +70,30 @@ def _classes(docs: DataFrame) -> DataFrame:
     return map_text(docs, compute, "n_shingles long, class long", ["doc_id"])
 
 
+def _repeated(parts: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur ``least`` times or more in all ``parts``, with their counts; ``parts`` is emptied.
+
+    Nearly all values occur once, so only the others are copied after the sort.
+    """
+    every = np.empty(sum(map(len, parts)), np.uint64)
+    end = len(every)
+    while parts:
+        part = parts.pop()
+        every[end - len(part) : end] = part
+        end -= len(part)
+    every.sort()
+    first = np.flatnonzero(every[least - 1 :] == every[: len(every) - least + 1]) if len(every) >= least else np.zeros(0, np.int64)
+    found = np.unique(every[first])
+    return found, np.searchsorted(every, found, side="right") - np.searchsorted(every, found)
+
+
 def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the commonest shingles, from those that occur three times or more in some batch."""
 
     def run(batches):
         for batch in batches:
-            every = [shingle_sets(data, offsets)[1] for _, offsets, data in text_slices(batch.column(0))]
-            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *every]), return_counts=True)
-            often = times >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+            found, times = _repeated([shingle_sets(data, offsets)[1] for _, offsets, data in text_slices(batch.column(0))], 3)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     table = counts.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toArrow()

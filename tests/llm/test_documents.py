@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from linejoin.llm.packing import Limits, pack_documents
 from linejoin.llm.pseudo_likelihood import score_likelihood, train_window_model
 from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
-from linejoin.llm.similar_documents import similar_documents
+from linejoin.llm.similar_documents import _repeated, similar_documents
 from linejoin.llm.token_counts import count_tokens, length_histogram
 from linejoin.llm.token_ids import word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, swap_identity_terms, train_toxicity
@@ -57,6 +58,20 @@ def test_components_match_all_pairs(docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == right
 
 
+def test_repeated_values_are_counted_without_copies_of_the_others():
+    random = np.random.default_rng(1)
+    parts = [np.append(random.integers(0, 2**63, 200_000), random.integers(0, 500, 1000)).astype(np.uint64) for _ in range(5)]
+    values, times = np.unique(np.concatenate(parts), return_counts=True)
+    size = sum(p.nbytes for p in parts)
+    tracemalloc.start()
+    found, counts = _repeated(parts, 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == values[times >= 3].tolist() and counts.tolist() == times[times >= 3].tolist()
+    assert most < 1.5 * size
+    assert len(_repeated([], 3)[0]) == 0
+
+
 def test_quality_counts_match(docs):
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     found = {r["doc_id"]: r for r in measure_quality(docs, docs.columns[:1]).collect()}
