@@ -4,8 +4,10 @@ Two documents with a Jaccard similarity of at least the threshold share a known
 number of shingles, T. The inverted lists of a document's common shingles are
 long and those of its rare ones short. As in DivideSkip, only the short lists
 are merged: a document that misses all of them can't reach T any more. Spark's
-sorted shuffle is the merge. Candidates found there are then probed, by binary
-search, for the shingles of the long lists, and kept if they reach T.
+sorted shuffle is the merge. Most candidates found there share little else, and
+small bitmaps of their sets are enough to rule them out. The texts of the others
+are brought together and probed, by binary search, for the shingles of the long
+lists, and kept if they reach T.
 
 Documents with the same set of shingles are compared once, as one class. In a
 large group of near copies, classes are first linked to a few common partners;
@@ -61,13 +63,43 @@ def _set_keys(row: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, keyed(sizes, sums[ends] - sums[ends - sizes])
 
 
+def parity_bitmaps(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each set a bitmap in which every shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits. A
+    bitmap has two to four bits for each shingle, in a power of two, so that the
+    halves of a longer one can be laid over each other to compare it with a shorter.
+    """
+    bits = np.where(sizes > 0, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64), 0)
+    ends = np.cumsum(bits)
+    place = (ends - bits)[row] + (hashes & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    flipped = np.bincount(place, minlength=int(bits.sum())) & 1
+    packed = np.packbits(flipped.astype(bool), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends // 8).astype(np.int32)), pa.py_buffer(packed)])
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """How many bits two parity bitmaps differ in, at the length of the shorter."""
+    x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
+    n, length = 4 * max(len(a), len(b)), 8 * min(len(a), len(b))
+    while n >= length > 0:
+        x, y = ((v >> n) ^ (v & ((1 << n) - 1)) for v in (x, y))
+        n //= 2
+    return (x ^ y).bit_count()
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     def compute(column: pa.Array) -> list[pa.Array]:
-        parts = [_set_keys(*shingle_sets(data, offsets), len(offsets) - 1) for _, offsets, data in text_slices(column)]
-        sizes, keys = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0), np.zeros(0, np.uint64))
-        return [pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64))]
+        sizes, keys, bitmaps = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [pa.array([], pa.binary())]
+        for _, offsets, data in text_slices(column):
+            row, hashes = shingle_sets(data, offsets)
+            n, key = _set_keys(row, hashes, len(offsets) - 1)
+            sizes.append(n)
+            keys.append(key)
+            bitmaps.append(parity_bitmaps(row, hashes, n))
+        return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(keys).view(np.int64)), pa.concat_arrays(bitmaps)]
 
-    return map_text(docs, compute, "n_shingles long, class long", ["doc_id"])
+    return map_text(docs, compute, "n_shingles long, class long, bitmap binary", ["doc_id"])
 
 
 def _repeated(parts: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +176,26 @@ def _may_reach(a: str, b: str, similarity: Fraction) -> str:
     return f"{q} * ({a}.n - {a}.rank) >= {need} and {q} * ({b}.n - {b}.rank) >= {need}"
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
+def _not_ruled_out(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``pairs`` (``u``, ``v``: doc_ids) without those whose bitmaps differ in more bits than similar sets can."""
+    p, q = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+
+    def run(batches):
+        for batch in batches:
+            n, a, b = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            near = pa.array([q * differing_bits(x, y) <= p * size for size, x, y in zip(n, a, b, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["u", "v"])
+
+    needed = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v"))
+    some = rows_with_keys(classes.where("n_shingles > 0"), needed, "doc_id").select("doc_id", "n_shingles", "bitmap").distinct()
+    left, right = (some.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bitmap").alias(f"bitmap_{c}")) for c in ("u", "v"))
+    met = pairs.join(left, "u").join(right, "v").select("u", "v", F.expr("n_u + n_v"), "bitmap_u", "bitmap_v")
+    return met.mapInArrow(run, "u long, v long").distinct()
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``pairs`` (``u``, ``v``: doc_ids) whose whole sets reach the similarity."""
+    pairs = materialize(_not_ruled_out(materialize(pairs, "pairs"), classes, similarity), "pairs")
 
     def run(batches):
         for batch in batches:
@@ -196,9 +246,9 @@ def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
         .where("low <> high").select("shingle", "class", "n", "rank").distinct().join(first, "class").drop("class"),
         "shared",
     )
-    links = materialize(_linked(_star_pairs(shared, similarity), texts, similarity), "links")
+    links = materialize(_linked(_star_pairs(shared, similarity), classes, texts, similarity), "links")
     found = materialize(connected_components(links), "components")
-    rest = materialize(_linked(_pairs_between(shared, found, similarity), texts, similarity), "links")
+    rest = materialize(_linked(_pairs_between(shared, found, similarity), classes, texts, similarity), "links")
     same_id = classes.join(first, "class").where("doc_id <> node").select(F.col("doc_id").alias("u"), F.col("node").alias("v"))
     several = same_id.join(filled.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a <> b").select(F.col("doc_id").alias("u")), "u")
     components = connected_components(links.union(rest).union(several.select("u", "v")))

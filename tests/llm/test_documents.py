@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tracemalloc
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from linejoin.llm.packing import Limits, pack_documents
 from linejoin.llm.pseudo_likelihood import score_likelihood, train_window_model
 from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
-from linejoin.llm.similar_documents import _repeated, similar_documents
+from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, differing_bits, parity_bitmaps, similar_documents
 from linejoin.llm.token_counts import count_tokens, length_histogram
 from linejoin.llm.token_ids import word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, swap_identity_terms, train_toxicity
@@ -58,6 +59,25 @@ def test_components_match_all_pairs(docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == right
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    random = np.random.default_rng(1)
+    for n, m, shared in ((1, 1, 1), (3, 4, 3), (60, 70, 60), (500, 520, 450), (500, 660, 500), (900, 5, 2), (4000, 4000, 0)):
+        a = random.integers(0, 2**63, n).astype(np.uint64)
+        b = np.append(a[:shared], random.integers(0, 2**63, m - shared).astype(np.uint64))
+        first, empty, second = parity_bitmaps(np.repeat([0, 2], [n, m]), np.append(a, b), np.array([n, 0, m])).to_pylist()
+        assert differing_bits(first, second) == differing_bits(second, first) <= n + m - 2 * shared and empty == b""
+        assert differing_bits(first, first) == 0
+
+
+def test_texts_that_share_a_passage_only_are_ruled_out_by_their_bitmaps(spark):
+    passage = " ".join(f"s{i}" for i in range(60))
+    own = {i: " ".join(f"w{i}x{k}" for k in range(240)) for i in range(4)}
+    rows = [(i, f"{passage} {own[i]}") for i in own] + [(9, f"{passage} {own[0]} end")]
+    classes = _classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (0, 9), (3, 9)], "u long, v long")
+    assert [tuple(r) for r in _not_ruled_out(pairs, classes, Fraction(3, 4)).collect()] == [(0, 9)]
+
+
 def test_repeated_values_are_counted_without_copies_of_the_others():
     random = np.random.default_rng(1)
     parts = [np.append(random.integers(0, 2**63, 200_000), random.integers(0, 500, 1000)).astype(np.uint64) for _ in range(5)]
