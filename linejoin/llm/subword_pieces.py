@@ -299,18 +299,20 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     Every text comes back exactly, but for the vocabulary's own mark for a
     space, which comes back as a space. Null ids and no ids give an empty text.
+    Ids are taken from their row, so that they go to Python only once.
     """
     names = [c for c in encoded.columns if c.lower() != "text"]
+    at = [c.lower() for c in names].index("ids")
 
     def run(batches):
         vocabulary = piece_vocabulary(model_path)
         for batch in batches:
             for k in range(0, len(batch), _ROWS):
                 part = batch.slice(k, _ROWS)
-                texts = [vocabulary.decode(ids.values) if ids.is_valid else "" for ids in part.column(1)]
+                texts = [vocabulary.decode(ids.values) if ids.is_valid else "" for ids in part.column(0).field(at)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
-    rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), "ids")
+    rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
     schema = rows.select("row").schema.add("text", "string")
     return rows.mapInArrow(run, schema).select("row.*", "text")
 

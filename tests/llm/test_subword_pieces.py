@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
@@ -61,6 +63,13 @@ def test_chunks_give_the_same_ids_and_every_text_comes_back(spark):
             assert r["ids"] == by_id[r["doc_id"]]
 
 
+def test_ids_go_to_decoding_once(spark):
+    ids = spark.createDataFrame([(1, [5, 31_999]), (2, []), (3, None)], "doc_id long, ids array<int>")
+    decoded = decode_pieces(ids, piece_model_path())
+    assert re.search(r"Project \[struct\([^\]]*\) AS row#\d+\]", decoded._jdf.queryExecution().analyzed().toString())
+    assert [(r["doc_id"], r["ids"], bool(r["text"])) for r in decoded.collect()] == [(1, [5, 31_999], True), (2, [], False), (3, None, False)]
+
+
 def test_sums_before_each_chunk_follow_the_matrices():
     matrices = np.random.default_rng(1).integers(-9, 0, (7, 3, 3)).astype(float)
     best = np.array([0, -np.inf, -np.inf])
