@@ -36,21 +36,26 @@ HIDDEN = 32
 ROUNDS = 2
 RATE = 2.0
 BATCH = 256
-_AROUND = (-2, -1, 1, 2)
+_AROUND = np.array([-2, -1, 1, 2])[:, None]
 _RARE, _EDGE = 0, -1
+_TABLES = CONTEXTS * np.arange(len(_AROUND))[:, None]
+_EVERY_DIGIT = np.ones(DIGIT, np.float32)
+_EVERY_WORD = np.ones(BATCH, np.float32)
+#: Where each row of a table of vectors lies when two neighbouring numbers count as one complex, which halves the additions.
+_PAIRS = np.arange(len(_AROUND) * CONTEXTS * HIDDEN // 2).reshape(-1, HIDDEN // 2)
+#: Sums of exponentials of up to this many neither overflow 32-bit floats nor vanish in them.
+_SAFE_EXPONENT = 80
 
 
-def _softmax_logs(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _vectors(every: np.ndarray) -> np.ndarray:
+    """Which vector of a table stands for each word."""
+    half = CONTEXTS // 2
+    return np.where(every + 1 < half, every + 1, half + (every + 1) % half)
 
 
 def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Add each of ``rows`` to the row of ``table`` that ``at`` names, which may repeat."""
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    table[at[first]] += np.add.reduceat(rows[order], first)
+    np.add.at(table.reshape(-1).view(np.complex64), _PAIRS.take(at, axis=0).ravel(), rows.ravel().view(np.complex64))
 
 
 @dataclass(frozen=True)
@@ -75,57 +80,72 @@ class WindowModel:
         every[place] = np.where(self.hashes[at] == hashes, self.ids[at], _RARE) if len(self.hashes) else _RARE
         return every, place, words.row
 
-    def _around(self, every: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Rows of the word vectors around each place, and the sums of these vectors."""
-        half = CONTEXTS // 2
-        ids = [every[at + d] + 1 for d in _AROUND]
-        rows = [np.where(i < half, i, half + i % half) for i in ids]
-        return rows, sum(table[r] for table, r in zip(self.neighbours, rows, strict=True))
-
-    def _digits(self, word: np.ndarray):
-        """For each digit its place, its value, the one before it, and its chances by counts."""
+    def _around(self, vectors: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the word vectors around each place, in the tables laid end to end, and the sums of these vectors."""
+        rows = vectors.take(at + _AROUND)
+        rows += _TABLES
+        a, b, c, d = self.neighbours.reshape(-1, HIDDEN).take(rows, axis=0)
+        a += b
+        c += d
+        a += c
+        return rows, a
+
+    def _digits(self, word: np.ndarray, around: np.ndarray):
+        """For each digit its value, the one before it, the vectors of these, the weights, the hidden layer, and the logits."""
         for k, share in enumerate(self.shares):
             rest = word // DIGIT ** (len(self.shares) - 1 - k)
-            yield k, rest % DIGIT, rest // DIGIT % DIGIT, share[rest // DIGIT]
+            leading = rest // DIGIT
+            previous = leading % DIGIT
+            output = self.output[k, :, : share.shape[1]]
+            hidden = self.before[k].take(previous, axis=0)
+            hidden += around
+            np.tanh(hidden, out=hidden)
+            logits = hidden @ output[:-1]
+            logits += output[-1]
+            logits += share if len(share) == 1 else share.take(leading, axis=0)
+            if max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
+                logits -= logits.max(axis=1, keepdims=True)
+            yield rest % DIGIT, previous, self.before[k], output, hidden, logits
 
     def log_probabilities(self, every: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each place, the logarithm of the chance of its word given the words around it."""
-        found = np.zeros(len(place))
-        for start in range(0, len(place), 8 * BATCH):
-            at = place[start : start + 8 * BATCH]
-            word, part = every[at], found[start : start + 8 * BATCH]
-            _, around = self._around(every, at)
-            for k, digit, previous, share in self._digits(word):
-                hidden = np.tanh(around + self.before[k][previous])
-                part += _softmax_logs(hidden @ self.output[k][:-1] + self.output[k][-1] + share)[np.arange(len(at)), digit]
+        found, vectors = np.zeros(len(place)), _vectors(every)
+        for start in range(0, len(place), 2 * BATCH):
+            at = place[start : start + 2 * BATCH]
+            word, part = every[at], found[start : start + 2 * BATCH]
+            _, around = self._around(vectors, at)
+            for digit, _, _, _, _, logits in self._digits(word, around):
+                part += logits[np.arange(len(at)), digit]
+                part -= np.log(np.exp(logits, out=logits) @ _EVERY_DIGIT[: logits.shape[1]])
             part[word == _RARE] -= np.log(max(self.n_rare, 1))
         return found
 
     def train(self, every: np.ndarray, place: np.ndarray, rate: float) -> None:
         """One pass of gradient descent over the masked places, changing the weights in place."""
+        vectors = _vectors(every)
         for start in range(0, len(place), BATCH):
             at = place[start : start + BATCH]
-            rows, around = self._around(every, at)
+            rows, around = self._around(vectors, at)
             step = np.float32(rate / len(at))
             total = np.zeros_like(around)
-            for k, digit, previous, share in self._digits(every[at]):
-                hidden = np.tanh(around + self.before[k][previous])
-                error = np.exp(_softmax_logs(hidden @ self.output[k][:-1] + self.output[k][-1] + share))
-                error[np.arange(len(at)), digit] -= 1
-                back = (error @ self.output[k][:-1].T) * (1 - hidden**2)
-                self.output[k][:-1] -= step * (hidden.T @ error)
-                self.output[k][-1] -= step * error.sum(axis=0)
-                _add_rows(self.before[k], previous, -step * back)
+            for digit, previous, before, output, hidden, logits in self._digits(every[at], around):
+                error = np.exp(logits, out=logits)
+                error *= (step / (error @ _EVERY_DIGIT[: error.shape[1]]))[:, None]
+                error[np.arange(len(at)), digit] -= step
+                back = error @ output[:-1].T
+                back *= hidden * hidden - 1
+                output[:-1] -= hidden.T @ error
+                output[-1] -= _EVERY_WORD[: len(at)] @ error
+                _add_rows(before, previous, back)
                 total += back
-            for table, r in zip(self.neighbours, rows, strict=True):
-                _add_rows(table, r, -step * total)
+            _add_rows(self.neighbours.reshape(-1, HIDDEN), rows.ravel(), np.broadcast_to(total, (len(_AROUND), *total.shape)))
 
 
 def _shares(counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For words numbered from 0, the logarithm of each digit's share after the digits before it."""
+    """For words numbered from 0, the logarithm of each digit's share after the digits before it; of first digits only those in use."""
     levels = []
     while not levels or len(counts) > 1:
-        counts = np.pad(counts, (0, -len(counts) % DIGIT)).reshape(-1, DIGIT)
+        counts = np.pad(counts, (0, -len(counts) % DIGIT)).reshape(-1, DIGIT) if len(counts) > DIGIT else counts[None]
         total = counts.sum(axis=1)
         levels.append(np.log(np.maximum(counts / np.maximum(total, 1)[:, None], 1e-12)).astype(np.float32))
         counts = total

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from linejoin.llm.licenses import find_licenses
 from linejoin.llm.packing import Limits, pack_documents
-from linejoin.llm.pseudo_likelihood import score_likelihood, train_window_model
+from linejoin.llm.pseudo_likelihood import WindowModel, _shares, score_likelihood, train_window_model
 from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
 from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, differing_bits, parity_bitmaps, similar_documents
@@ -251,6 +251,22 @@ def test_words_at_every_place_are_trained_on(spark):
     assert found[1] > found[2] + 1
 
 
+def test_chances_of_all_words_sum_to_one_over_the_digits_in_use():
+    random = np.random.default_rng(3)
+    counts = np.sort(random.integers(1, 1000, 150))[::-1].astype(float)
+    shares = _shares(counts)
+    assert [x.shape for x in shares] == [(1, 3), (3, 64)]
+    weights = [random.normal(0, 0.3, shape).astype(np.float32) for shape in ((4, 1024, 32), (2, 64, 32), (2, 33, 64))]
+    model = WindowModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1, shares, *weights)
+    texts = np.array([[3, 7, word, 20, 140] for word in range(150)])
+    every, place = texts.ravel(), np.arange(150) * 5 + 2
+    assert abs(np.exp(model.log_probabilities(every, place)).sum() - 1) < 1e-4
+    before = model.log_probabilities(every, place[:1])
+    model.train(every, np.repeat(place[:1], 300), 0.5)
+    assert model.log_probabilities(every, place[:1]) > before
+    assert abs(np.exp(model.log_probabilities(every, place)).sum() - 1) < 1e-4
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     path = word_tokenizer_path()
