@@ -200,11 +200,9 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
     def run(batches):
         for batch in batches:
             links = []
-            left = pa.concat_arrays([batch.column(2).cast(pa.large_string())])
-            right = pa.concat_arrays([batch.column(3).cast(pa.large_string())])
             for first in range(0, len(batch), 256):
                 sets = []
-                for column in (left.slice(first, 256), right.slice(first, 256)):
+                for column in (batch.column(2).slice(first, 256), batch.column(3).slice(first, 256)):
                     parts = [(first + at + row, h) for at, o, d in text_slices(column) for row, h in [shingle_sets(d, o)]]
                     sets.append([np.concatenate(x) for x in zip(*parts, strict=True)])
                 (row, shingle), (other_row, other) = sets

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+#: Intermediate arrays have up to eight bytes for each of a slice's, and several exist at once.
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _END_OF_PIECE = np.uint64(0xD6E8FEB86659FD93)
 _FOLD = np.arange(256, dtype=np.uint8)

@@ -67,13 +67,17 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids per word and all ids in a row; words go to the tokenizer by the hundred, with a mark between them."""
         if any(self.mark in w for w in words):
-            encoded = [np.array(x.ids) for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            return np.array([len(x) for x in encoded]), np.concatenate(encoded).astype(np.uint32)
-        texts = [self.border.join([*words[i : i + 200], ""]) for i in range(0, len(words), 200)]
-        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            encoded = self._encode_texts(words, 4000)
+            return np.array([len(x) for x in encoded]), np.concatenate(encoded)
+        ids = np.concatenate(self._encode_texts([self.border.join([*words[i : i + 200], ""]) for i in range(0, len(words), 200)], 20))
         marks = np.flatnonzero(ids == self._mark_id)
         return np.diff(np.append(-1, marks)) - 1, np.delete(ids, marks)
 
+    def _encode_texts(self, texts: list[str], at_once: int) -> list[np.ndarray]:
+        """The ids of each text. The tokenizer's own results take a hundred times the room of the ids, so few exist at once."""
+        parts = (self._tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False) for i in range(0, len(texts), at_once))
+        return [np.array(x.ids, np.uint32) for part in parts for x in part]
+
     def _look_up(self, data: np.ndarray, words: Pieces) -> np.ndarray:
         """The place of each word among the known ones, after learning the new ones."""
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)

@@ -19,7 +19,7 @@ from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
 from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, differing_bits, parity_bitmaps, similar_documents
 from linejoin.llm.token_counts import count_tokens, length_histogram
-from linejoin.llm.token_ids import word_tokenizer_path
+from linejoin.llm.token_ids import WordEncoder, word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, swap_identity_terms, train_toxicity
 from tests.llm import brute_force
 
@@ -267,6 +267,27 @@ def test_chances_of_all_words_sum_to_one_over_the_digits_in_use():
     assert abs(np.exp(model.log_probabilities(every, place)).sum() - 1) < 1e-4
 
 
+def test_few_texts_are_with_the_tokenizer_at_once():
+    class Watched:
+        most = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            self.most = max(self.most, sum(len(t.split()) for t in texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = WordEncoder(word_tokenizer_path())
+    encoder._tokenizer = watched = Watched(encoder._tokenizer)
+    for mark in ("", " \x01x"):
+        text = " ".join(f"{mark or 'w'}{i}" for i in range(30_000)) + mark
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(np.array([0, len(data)]), data, 2)
+        assert ids.tolist() == [*watched.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert 0 < watched.most <= 10_000
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     path = word_tokenizer_path()
