@@ -36,6 +36,8 @@ HIDDEN = 32
 ROUNDS = 2
 RATE = 2.0
 BATCH = 256
+#: Training shuffles the words of so much text at once.
+SHUFFLED_BYTES = 1 << 20
 _AROUND = np.array([-2, -1, 1, 2])[:, None]
 _RARE, _EDGE = 0, -1
 _TABLES = CONTEXTS * np.arange(len(_AROUND))[:, None]
@@ -189,7 +191,7 @@ def _train_round(docs: DataFrame, model: WindowModel, rate: float, turn: int, ro
         own = replace(start, neighbours=start.neighbours.copy(), before=start.before.copy(), output=start.output.copy())
         n = 0
         for batch in batches:
-            for first, offsets, data in text_slices(batch.column(0)):
+            for first, offsets, data in text_slices(batch.column(0), SHUFFLED_BYTES):
                 every, place, _ = own.word_ids(data, offsets)
                 place = place[turn::rounds]
                 own.train(every, np.random.default_rng(first).permutation(place), rate)

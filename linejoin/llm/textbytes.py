@@ -64,8 +64,8 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The column's texts in slices of about 1 MB: first row, byte offsets, bytes. Null is empty."""
+def text_slices(column: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The column's texts in slices of about ``n_bytes``: first row, byte offsets, bytes. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
     n = len(column)
     if n == 0:
@@ -76,7 +76,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + n_bytes, side="right")) - 1
         last = min(n, max(last, first + 1))
         yield first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         first = last
