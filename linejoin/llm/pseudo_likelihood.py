@@ -20,6 +20,7 @@ Spark's driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ RATE = 2.0
 BATCH = 256
 #: Training shuffles the words of so much text at once.
 SHUFFLED_BYTES = 1 << 20
+#: Common words are looked up by so many bits of their hashes, in a table small enough for a processor's cache.
+COMMON_BITS = 16
 _AROUND = np.array([-2, -1, 1, 2])[:, None]
 _RARE, _EDGE = 0, -1
 _TABLES = CONTEXTS * np.arange(len(_AROUND))[:, None]
@@ -45,8 +48,12 @@ _EVERY_DIGIT = np.ones(DIGIT, np.float32)
 _EVERY_WORD = np.ones(BATCH, np.float32)
 #: Where each row of a table of vectors lies when two neighbouring numbers count as one complex, which halves the additions.
 _PAIRS = np.arange(len(_AROUND) * CONTEXTS * HIDDEN // 2).reshape(-1, HIDDEN // 2)
-#: Sums of exponentials of up to this many neither overflow 32-bit floats nor vanish in them.
-_SAFE_EXPONENT = 80
+#: While a digit's weights add up to no more, sums of exponentials neither overflow 32-bit floats nor vanish in them: shares take off up to 28.
+_SAFE_WEIGHTS = 50
+
+
+def _first_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
 
 
 def _vectors(every: np.ndarray) -> np.ndarray:
@@ -77,11 +84,30 @@ class WindowModel:
         words = Pieces(data, offsets, PUNCTUATION, fold_case=True)
         every = np.full(len(words) + 4 * (len(offsets) - 1), _EDGE)
         place = np.arange(len(words)) + 4 * words.row + 2
-        hashes = words.hashes()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        every[place] = np.where(self.hashes[at] == hashes, self.ids[at], _RARE) if len(self.hashes) else _RARE
+        every[place] = self._ids_of(words.hashes())
         return every, place, words.row
 
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and ids of common words by the first bits of the hash; of words that share these, the commonest."""
+        known = np.flatnonzero(self.ids <= 1 << COMMON_BITS)
+        known = known[np.argsort(-self.ids[known])]
+        hashes, ids = np.zeros(1 << COMMON_BITS, np.uint64), np.full(1 << COMMON_BITS, _RARE)
+        at = _first_bits(self.hashes[known])
+        hashes[at], ids[at] = self.hashes[known], self.ids[known]
+        return hashes, ids
+
+    def _ids_of(self, words: np.ndarray) -> np.ndarray:
+        """The id of each hash. Those not among the common ones are sought in ascending order, which keeps near memory."""
+        hashes, ids = self._common
+        at = _first_bits(words)
+        found, others = ids[at], np.flatnonzero(hashes[at] != words)
+        others = others[np.argsort(words[others])]
+        sought = words[others]
+        at = np.minimum(np.searchsorted(self.hashes, sought), max(len(self.hashes) - 1, 0))
+        found[others] = np.where(self.hashes[at] == sought, self.ids[at], _RARE) if len(self.hashes) else _RARE
+        return found
+
     def _around(self, vectors: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the word vectors around each place, in the tables laid end to end, and the sums of these vectors."""
         rows = vectors.take(at + _AROUND)
@@ -93,11 +119,12 @@ class WindowModel:
         return rows, a
 
     def _digits(self, word: np.ndarray, around: np.ndarray):
-        """For each digit its value, the one before it, the vectors of these, the weights, the hidden layer, and the logits."""
+        """For each digit its place among all logits, the one before it, the vectors of these, the weights, the hidden layer, and the logits."""
+        leading = previous = np.zeros_like(word)
+        row = np.arange(len(word))
         for k, share in enumerate(self.shares):
             rest = word // DIGIT ** (len(self.shares) - 1 - k)
-            leading = rest // DIGIT
-            previous = leading % DIGIT
+            digit = rest % DIGIT
             output = self.output[k, :, : share.shape[1]]
             hidden = self.before[k].take(previous, axis=0)
             hidden += around
@@ -105,9 +132,10 @@ class WindowModel:
             logits = hidden @ output[:-1]
             logits += output[-1]
             logits += share if len(share) == 1 else share.take(leading, axis=0)
-            if max(logits.max(), -logits.min()) > _SAFE_EXPONENT:
+            if np.abs(output).sum(axis=0).max() > _SAFE_WEIGHTS:
                 logits -= logits.max(axis=1, keepdims=True)
-            yield rest % DIGIT, previous, self.before[k], output, hidden, logits
+            yield row * share.shape[1] + digit, previous, self.before[k], output, hidden, logits
+            leading, previous = rest, digit
 
     def log_probabilities(self, every: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each place, the logarithm of the chance of its word given the words around it."""
@@ -116,8 +144,8 @@ class WindowModel:
             at = place[start : start + 2 * BATCH]
             word, part = every[at], found[start : start + 2 * BATCH]
             _, around = self._around(vectors, at)
-            for digit, _, _, _, _, logits in self._digits(word, around):
-                part += logits[np.arange(len(at)), digit]
+            for chosen, _, _, _, _, logits in self._digits(word, around):
+                part += logits.take(chosen)
                 part -= np.log(np.exp(logits, out=logits) @ _EVERY_DIGIT[: logits.shape[1]])
             part[word == _RARE] -= np.log(max(self.n_rare, 1))
         return found
@@ -130,10 +158,10 @@ class WindowModel:
             rows, around = self._around(vectors, at)
             step = np.float32(rate / len(at))
             total = np.zeros_like(around)
-            for digit, previous, before, output, hidden, logits in self._digits(every[at], around):
+            for chosen, previous, before, output, hidden, logits in self._digits(every[at], around):
                 error = np.exp(logits, out=logits)
                 error *= (step / (error @ _EVERY_DIGIT[: error.shape[1]]))[:, None]
-                error[np.arange(len(at)), digit] -= step
+                error.reshape(-1)[chosen] -= step
                 back = error @ output[:-1].T
                 back *= hidden * hidden - 1
                 output[:-1] -= hidden.T @ error

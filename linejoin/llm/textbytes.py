@@ -94,7 +94,8 @@ class Pieces:
     def __init__(
         self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold_case: bool = False, breaks: np.ndarray | None = None
     ):
-        inside = ~separators[data]
+        text = data.tobytes()  # whose translate is faster than indexing
+        inside = np.frombuffer(text.translate((~separators).tobytes()), bool)
         before = np.empty_like(inside)
         before[:1] = False
         before[1:] = inside[:-1]
@@ -114,12 +115,13 @@ class Pieces:
         self.row = np.repeat(np.arange(len(offsets) - 1), self.counts)
         self._end = np.cumsum(self.ends - self.starts)
         self._start = self._end - (self.ends - self.starts)
-        body = data[inside]
-        values = _BYTE_VALUES[_FOLD[body] if fold_case else body]
+        body = np.frombuffer(text.translate(_FOLD.tobytes() if fold_case else None, np.flatnonzero(separators).astype(np.uint8).tobytes()), np.uint8)
+        values = _BYTE_VALUES.take(body)
         values[self._end - 1] *= _END_OF_PIECE
         power, self._inverse = _powers_up_to(len(body) + 1)
         self._sums = np.zeros(len(body) + 1, dtype=np.uint64)
-        np.cumsum(values * power[: len(body)], out=self._sums[1:])
+        values *= power[: len(body)]
+        np.cumsum(values, out=self._sums[1:])
 
     def __len__(self) -> int:
         return len(self.starts)

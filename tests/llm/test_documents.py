@@ -18,6 +18,7 @@ from linejoin.llm.pseudo_likelihood import WindowModel, _shares, score_likelihoo
 from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
 from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, differing_bits, parity_bitmaps, similar_documents
+from linejoin.llm.textbytes import PUNCTUATION, Pieces
 from linejoin.llm.token_counts import count_tokens, length_histogram
 from linejoin.llm.token_ids import WordEncoder, word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, swap_identity_terms, train_toxicity
@@ -267,6 +268,29 @@ def test_chances_of_all_words_sum_to_one_over_the_digits_in_use():
     assert abs(np.exp(model.log_probabilities(every, place)).sum() - 1) < 1e-4
 
 
+def test_only_seldom_words_are_sought_among_all_and_in_order(monkeypatch):
+    random = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(100_000)]
+    text = np.frombuffer(" ".join(words).encode(), np.uint8)
+    hashes = Pieces(text, np.array([0, len(text)]), PUNCTUATION, fold_case=True).hashes()
+    order = np.argsort(hashes)
+    weights = [np.zeros(shape, np.float32) for shape in ((4, 1024, 32), (3, 64, 32), (3, 33, 64))]
+    model = WindowModel(hashes[order], order + 1, 1, _shares(np.ones(100_001)), *weights)
+    chosen = np.concatenate([random.integers(0, 1000, 50_000), random.integers(0, 110_000, 10_000)])
+    text = np.frombuffer(" ".join(f"W{i}" for i in chosen).encode(), np.uint8)
+    sought, search = [], np.searchsorted
+
+    def watched(table, values, **options):
+        if table is model.hashes:
+            sought.append(values)
+        return search(table, values, **options)
+
+    monkeypatch.setattr(np, "searchsorted", watched)
+    every, place, _ = model.word_ids(text, np.array([0, len(text)]))
+    assert every[place].tolist() == [i + 1 if i < 100_000 else 0 for i in chosen]
+    assert 0 < sum(map(len, sought)) < 10_000 and all((x[1:] >= x[:-1]).all() for x in sought)
+
+
 def test_few_texts_are_with_the_tokenizer_at_once():
     class Watched:
         most = 0
