@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linejoin.llm.textbytes import text_slices
+from linejoin.llm.textbytes import releasing, text_slices
 from linejoin.llm.token_ids import word_encoder, word_tokenizer_path
 
 END_ID = 2
@@ -161,7 +161,7 @@ def pack_documents(
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     prompt = F.greatest(F.coalesce(F.col(prompt_tokens), F.lit(1)), F.lit(0)) if prompt_tokens else F.lit(1)
-    return docs.select(F.col("doc_id").cast("long"), "text", prompt.cast("long").alias("prompt")).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", prompt.cast("long").alias("prompt")).mapInArrow(releasing(run), schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linejoin.llm.key_filter import rows_with_keys
-from linejoin.llm.textbytes import NEW_LINE, WHITE_SPACE, Pieces, byte_set, span_hashes, text_slices
+from linejoin.llm.textbytes import NEW_LINE, WHITE_SPACE, Pieces, byte_set, releasing, span_hashes, text_slices
 from linejoin.session import materialize, materialize_at, remove_scratch
 
 #: Shorter chunks are phrases that many texts share by right, such as a licence line.
@@ -85,7 +85,7 @@ def find_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, found)], names)
 
     names = ["doc_id", "version", "start", "length", "hash", "back", "ahead"]
-    return docs.select("doc_id", "version", "text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return docs.select("doc_id", "version", "text").mapInArrow(releasing(run), ", ".join(f"{name} long" for name in names))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

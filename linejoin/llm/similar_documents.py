@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from linejoin.llm.components import connected_components
 from linejoin.llm.key_filter import rows_with_keys
-from linejoin.llm.textbytes import WHITE_SPACE, Pieces, keyed, map_text, text_slices
+from linejoin.llm.textbytes import WHITE_SPACE, Pieces, keyed, map_text, releasing, text_slices
 from linejoin.session import materialize
 
 SHINGLE_WORDS = 5
@@ -127,7 +127,7 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             found, times = _repeated([shingle_sets(data, offsets)[1] for _, offsets, data in text_slices(batch.column(0))], 3)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["shingle", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(releasing(run), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     table = counts.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toArrow()
     hashes, times = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(hashes)
@@ -166,7 +166,7 @@ def _short_lists(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], similar
                     ["shingle", "class", "n", "rank"],
                 )
 
-    return docs.select("text").mapInArrow(run, "shingle long, class long, n int, rank int")
+    return docs.select("text").mapInArrow(releasing(run), "shingle long, class long, n int, rank int")
 
 
 def _may_reach(a: str, b: str, similarity: Fraction) -> str:
@@ -190,7 +190,7 @@ def _not_ruled_out(pairs: DataFrame, classes: DataFrame, similarity: Fraction) -
     some = rows_with_keys(classes.where("n_shingles > 0"), needed, "doc_id").select("doc_id", "n_shingles", "bitmap").distinct()
     left, right = (some.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bitmap").alias(f"bitmap_{c}")) for c in ("u", "v"))
     met = pairs.join(left, "u").join(right, "v").select("u", "v", F.expr("n_u + n_v"), "bitmap_u", "bitmap_v")
-    return met.mapInArrow(run, "u long, v long").distinct()
+    return met.mapInArrow(releasing(run), "u long, v long").distinct()
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Fraction) -> DataFrame:
@@ -218,7 +218,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
     needed = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v"))
     some = rows_with_keys(texts, needed, "doc_id")
     left, right = (some.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("u", "v"))
-    return pairs.join(left, "u").join(right, "v").select("u", "v", "text_u", "text_v").mapInArrow(run, "u long, v long")
+    return pairs.join(left, "u").join(right, "v").select("u", "v", "text_u", "text_v").mapInArrow(releasing(run), "u long, v long")
 
 
 def similar_documents(docs: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:

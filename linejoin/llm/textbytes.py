@@ -7,6 +7,8 @@ five-word shingles, three-word windows and whole lines cost the same.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -64,6 +66,35 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def release_memory() -> None:
+    """Give the room of freed arrays back to the system.
+
+    The C library keeps what lies below the last array in use, and Arrow's pool
+    keeps its pages, so a process would hold on to the room of its largest batches.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(ctypes.c_size_t(0))
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, a function for ``mapInArrow``, with its memory given back at the end of each task.
+
+    Spark keeps its Python workers for later tasks. They stand idle while the
+    executor sorts and joins, which is when it needs the room itself.
+    """
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
+    return run_and_release
+
+
 def text_slices(column: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The column's texts in slices of about ``n_bytes``: first row, byte offsets, bytes. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -197,7 +228,7 @@ def map_text(
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(carried))] + fresh, names)
 
     source = docs.select(*[docs[f"`{c}`"] for c in carried], *([docs[text].alias("text of this row")] if within is None else []))
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(releasing(run), schema)
 
 
 _arrow_types = {

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linejoin.llm.textbytes import PUNCTUATION, Pieces, keyed, map_text, text_slices
+from linejoin.llm.textbytes import PUNCTUATION, Pieces, keyed, map_text, releasing, text_slices
 
 #: Groups of terms that may stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -125,7 +125,7 @@ def _label_counts(sample: DataFrame) -> DataFrame:
                 clean = np.bincount(which, minlength=len(found)) - marked
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(marked), pa.array(clean)], ["feature", "toxic", "clean"])
 
-    return sample.select("toxic", "text").mapInArrow(run, "feature long, toxic long, clean long")
+    return sample.select("toxic", "text").mapInArrow(releasing(run), "feature long, toxic long, clean long")
 
 
 def _telling_features(sample: DataFrame, features: np.ndarray) -> DataFrame:
@@ -148,7 +148,7 @@ def _telling_features(sample: DataFrame, features: np.ndarray) -> DataFrame:
                 ["toxic", "found", "swapped"],
             )
 
-    return sample.select("toxic", "text").mapInArrow(run, "toxic int, found array<int>, swapped array<int>")
+    return sample.select("toxic", "text").mapInArrow(releasing(run), "toxic int, found array<int>, swapped array<int>")
 
 
 def _fit(rows: pa.Table, features: np.ndarray, swap_penalty: float, steps: int = 400) -> ToxicityModel:

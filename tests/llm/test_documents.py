@@ -6,8 +6,10 @@ import os
 import tracemalloc
 import zlib
 from fractions import Fraction
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +19,8 @@ from linejoin.llm.packing import Limits, pack_documents
 from linejoin.llm.pseudo_likelihood import WindowModel, _shares, score_likelihood, train_window_model
 from linejoin.llm.quality import measure_quality
 from linejoin.llm.repeated_lines import remove_repeated_chunks
-from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, differing_bits, parity_bitmaps, similar_documents
-from linejoin.llm.textbytes import PUNCTUATION, Pieces
+from linejoin.llm.similar_documents import _classes, _not_ruled_out, _repeated, _short_lists, differing_bits, parity_bitmaps, similar_documents
+from linejoin.llm.textbytes import PUNCTUATION, Pieces, release_memory
 from linejoin.llm.token_counts import count_tokens, length_histogram
 from linejoin.llm.token_ids import WordEncoder, word_tokenizer_path
 from linejoin.llm.toxicity import score_toxicity, swap_identity_terms, train_toxicity
@@ -93,6 +95,27 @@ def test_repeated_values_are_counted_without_copies_of_the_others():
     assert len(_repeated([], 3)[0]) == 0
 
 
+def resident_mb() -> float:
+    with open("/proc/self/statm") as f:
+        return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_a_worker_keeps_no_room_of_its_batches_after_a_task():
+    random = np.random.default_rng(3)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(map(str, random.integers(0, 10**6, 400))) for _ in range(5000)])], ["text"])
+    asked = MagicMock()  # in place of a table, to get at the function that runs in the workers
+    asked.sparkSession.sparkContext.broadcast.return_value.value = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    _short_lists(asked, None, Fraction(3, 4))
+    run = asked.select.return_value.mapInArrow.call_args[0][0]
+    list(run(iter([batch[:100]])))  # makes the tables that a process keeps
+    release_memory()
+    before, kept = resident_mb(), []
+    for found in run(iter([batch] * 2)):
+        kept.append(np.full(100, len(found)))  # small things that outlive the large arrays, as in any worker
+    del found
+    assert len(kept) > 10 and resident_mb() - before < 5
+
+
 def test_quality_counts_match(docs):
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     found = {r["doc_id"]: r for r in measure_quality(docs, docs.columns[:1]).collect()}
